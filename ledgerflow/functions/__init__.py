@@ -14,6 +14,8 @@ from ledgerflow.functions.time import (
     text_to_utc,
     utc_date,
     utc_hour_start,
+    utc_instant,
+    utc_wallclock,
 )
 
 __all__ = [
@@ -27,5 +29,7 @@ __all__ = [
     "text_to_utc",
     "utc_date",
     "utc_hour_start",
+    "utc_instant",
+    "utc_wallclock",
     "version_key",
 ]

@@ -9,6 +9,8 @@ here goes through microseconds since the epoch instead.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,3 +48,18 @@ def utc_hour_start(ts: Column | str) -> Column:
     """An instant truncated to the start of its UTC hour (still an instant)."""
     secs = F.unix_seconds(_col(ts))
     return F.timestamp_seconds(secs - F.pmod(secs, F.lit(3600)))
+
+
+def utc_instant(value: dt.datetime) -> Column:
+    """A literal instant; a naive ``datetime`` is read as UTC."""
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return F.lit(value)
+
+
+def utc_wallclock(value: dt.datetime) -> Column:
+    """A literal UTC wall-clock time (``TIMESTAMP_NTZ``); an aware
+    ``datetime`` is first converted to UTC."""
+    if value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -117,8 +117,12 @@ def stage_settlements_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # with them.  Each fragment is a CTE body; ``sql_with`` assembles a query.
 
 def sql_with(ctes: list[tuple[str, str]], final: str) -> str:
-    """Assemble ``WITH name AS (body), ... final``."""
-    parts = ",\n".join(f"{name} AS (\n{body}\n)" for name, body in ctes)
+    """Assemble ``WITH name AS (body), ... final``; a CTE listed twice is
+    kept once, at its first position."""
+    seen: dict[str, str] = {}
+    for name, body in ctes:
+        seen.setdefault(name, body)
+    parts = ",\n".join(f"{name} AS (\n{body}\n)" for name, body in seen.items())
     return f"WITH {parts}\n{final}"
 
 
