@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+def _epoch_ntz() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def _col(c: Column | str) -> Column:
@@ -23,7 +24,7 @@ def _col(c: Column | str) -> Column:
 
 def instant_to_utc(ts: Column | str) -> Column:
     """An instant (``TIMESTAMP``) as UTC wall-clock time (``TIMESTAMP_NTZ``)."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _EPOCH_NTZ)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), _epoch_ntz())
 
 
 def text_to_utc(text: Column | str) -> Column:
@@ -36,7 +37,7 @@ def text_to_utc(text: Column | str) -> Column:
 
 def epoch_ms_to_utc(ms: Column | str) -> Column:
     """Milliseconds since 1970-01-01 UTC as UTC wall-clock time."""
-    return F.timestamp_add("MILLISECOND", _col(ms).cast("bigint"), _EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", _col(ms).cast("bigint"), _epoch_ntz())
 
 
 def utc_date(ts: Column | str) -> Column:
