@@ -15,6 +15,7 @@ from ledgerflow.functions.time import (
     utc_date,
     utc_hour_start,
     utc_instant,
+    utc_micros,
     utc_wallclock,
 )
 
@@ -30,6 +31,7 @@ __all__ = [
     "utc_date",
     "utc_hour_start",
     "utc_instant",
+    "utc_micros",
     "utc_wallclock",
     "version_key",
 ]

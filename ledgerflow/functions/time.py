@@ -64,3 +64,9 @@ def utc_wallclock(value: dt.datetime) -> Column:
     if value.tzinfo is not None:
         value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def utc_micros(wallclock: Column | str) -> Column:
+    """Microseconds since the epoch of a UTC wall-clock time
+    (``TIMESTAMP_NTZ``), independent of the session time zone."""
+    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(wallclock))
