@@ -9,6 +9,8 @@ older change arriving late never revives a deleted key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +31,15 @@ from ledgerflow.sources.tables import read_cdc_events
 LOG_ORDER = ["cdc_lsn", "file_name", "file_row_number"]
 
 
-def current_transactions(changes: DataFrame, extra_columns: list[str] | None = None) -> DataFrame:
+def current_transactions(changes: DataFrame, extra_columns: list[str] | None = None,
+                         by: Sequence[str] = ()) -> DataFrame:
     """One row per transaction_id from staged transaction changes; deletes
     kept with ``is_deleted`` true.  Adds ``transaction_date`` (UTC date of
-    ``created_at``) and ``_loaded_at`` (load time of the winning row)."""
-    latest = latest_by_key(changes, ["transaction_id"], LOG_ORDER, ["loaded_at"])
+    ``created_at``) and ``_loaded_at`` (load time of the winning row).
+    ``by`` columns split the changes into independent tables."""
+    latest = latest_by_key(changes, [*by, "transaction_id"], LOG_ORDER, ["loaded_at"])
     return latest.select(
+        *by,
         *CURRENT_TRANSACTION_COLUMNS[:7],
         F.to_date("created_at").alias("transaction_date"),
         "updated_at",
