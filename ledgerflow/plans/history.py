@@ -12,7 +12,9 @@ from ledgerflow.functions import utc_instant, utc_wallclock
 from ledgerflow.operators.asof import asof_join
 from ledgerflow.operators.scd2 import poll_snapshot, scd2_from_changes
 from ledgerflow.plans.staging import STAGED_ACCOUNTS_SQL, sql_with, stage_account_changes
+from ledgerflow.operators.latest import latest_by_key
 from ledgerflow.plans.state import (
+    LOG_ORDER,
     CURRENT_TRANSACTIONS_CTES,
     current_accounts,
     current_transactions_from,
@@ -20,7 +22,7 @@ from ledgerflow.plans.state import (
     store_table,
 )
 from ledgerflow.schemas import ACCOUNT_HISTORY_COLUMNS, CURRENT_ACCOUNT_COLUMNS
-from ledgerflow.session import new_work_dir
+from ledgerflow.session import new_work_dir, path_exists
 from ledgerflow.sources.tables import read_cdc_events
 
 # Daily polling runs of the account snapshot: 06:00 UTC each day.
@@ -65,36 +67,50 @@ def polling_runs(first: dt.datetime = POLL_FIRST_RUN, last: dt.datetime = POLL_L
     return runs
 
 
+def polls_by_run(spark: SparkSession, account_changes: DataFrame, runs: list[dt.datetime],
+                 path: str) -> DataFrame:
+    """Current accounts as each run would poll them (changes loaded before
+    the run), computed in one pass and stored partitioned by run index.
+    Each change is copied to the runs that see it; the run list is one
+    row per run, a proven small side to broadcast."""
+    run_rows = spark.createDataFrame(
+        [(i, int(r.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000) for i, r in enumerate(runs)],
+        "run INT, run_us BIGINT")
+    seen = account_changes.join(F.broadcast(run_rows), F.unix_micros("loaded_at") < F.col("run_us"))
+    polled = latest_by_key(seen, ["run", "account_id"], LOG_ORDER, ["loaded_at"])
+    polled.where(~F.col("is_deleted")).select("run", *CURRENT_ACCOUNT_COLUMNS).write.partitionBy("run").parquet(path)
+    return spark.read.parquet(path)
+
+
 def account_history_by_polling(spark: SparkSession, account_changes: DataFrame,
                                runs: list[dt.datetime]) -> DataFrame:
     """Replay daily polling runs of current accounts into a stored history.
 
     Run ``R`` polls current accounts over changes loaded before ``R``.
-    Closed versions are appended to ``closed/`` and never rewritten; the
-    open versions after each run are a new folder, which also cuts the
+    Each run reads the open versions the previous run stored, and stores
+    the versions it closes and the versions left open, in one write; the
+    closed versions are never rewritten.  Storing each run also cuts the
     lineage between runs.
     """
     root = new_work_dir(spark, "account_history_by_polling")
-    closed_path = f"{root}/closed"
+    polls = polls_by_run(spark, account_changes, runs, f"{root}/polls")
     poll_cols = CURRENT_ACCOUNT_COLUMNS
-    open_schema = current_accounts(account_changes).withColumn(
-        "valid_from", F.col("updated_at")).limit(0).schema
-    open_now = spark.createDataFrame([], open_schema)
-    wrote_closed = False
+    open_now = spark.createDataFrame(
+        [], polls.drop("run").withColumn("valid_from", F.col("updated_at")).schema)
     for i, run in enumerate(runs):
-        loaded_before = F.col("loaded_at") < utc_instant(run)
-        polled = current_accounts(account_changes.where(loaded_before))
+        polled = polls.where(F.col("run") == i).select(*poll_cols)
         closed, still_open = poll_snapshot(open_now, polled, "account_id", "updated_at", run)
-        closed.withColumn("run", F.lit(i)).write.mode("append").partitionBy("run").parquet(closed_path)
-        wrote_closed = True
-        open_path = f"{root}/open/run={i}"
-        still_open.write.parquet(open_path)
-        open_now = spark.read.parquet(open_path)
-    open_rows = open_now.select(*poll_cols, "valid_from", F.lit(None).cast("timestamp_ntz").alias("valid_to"))
-    if not wrote_closed:
-        return open_rows
-    closed_rows = spark.read.parquet(closed_path).select(*poll_cols, "valid_from", "valid_to")
-    return closed_rows.unionByName(open_rows)
+        out = f"{root}/runs/run={i}"
+        closed.withColumn("kind", F.lit("closed")).unionByName(
+            still_open.withColumn("valid_to", F.lit(None).cast("timestamp_ntz")).withColumn("kind", F.lit("open"))
+        ).write.partitionBy("kind").parquet(out)
+        open_schema = open_now.schema
+        open_now = (spark.read.schema(open_schema).parquet(f"{out}/kind=open")
+                    if path_exists(spark, f"{out}/kind=open") else spark.createDataFrame([], open_schema))
+    stored = spark.read.parquet(f"{root}/runs")
+    last = len(runs) - 1
+    final = stored.where((F.col("kind") == "closed") | (F.col("run") == last))
+    return final.select(*poll_cols, "valid_from", "valid_to")
 
 
 def missed_versions(log_history: DataFrame, polled_history: DataFrame) -> DataFrame:
@@ -269,3 +285,61 @@ TRANSACTIONS_WITH_ACCOUNT_VERSION_SQL = sql_with(
 TRANSACTIONS_ON_INACTIVE_ACCOUNTS_SQL = sql_with(TRANSACTIONS_WITH_ACCOUNT_VERSION_CTES, """
 SELECT transaction_id, account_id, created_at, amount, currency, status, account_status, account_version_key
 FROM enriched WHERE account_status IN ('frozen', 'closed')""")
+
+
+def sql_polling_history(first_run: str = "2026-02-01 06:00:00", runs: int = 15,
+                        source: str = "staged_accounts") -> list[tuple[str, str]]:
+    """Polling history over ``runs`` daily runs, stated without iteration.
+
+    Per account, runs split into segments of consecutive polls in which it
+    is present.  A segment opens a version at its first poll; a later poll
+    opens one when its updated_at exceeds every earlier one in the segment
+    (never after a null first updated_at).  A version closes at the next
+    opening's updated_at, else at the run time of the absence that ends
+    its segment, else stays open."""
+    return [
+        ("runs", f"""
+SELECT k, TIMESTAMP '{first_run}' + k * INTERVAL 1 DAY AS run_ts
+FROM range(0, {runs}) t(k)"""),
+        ("polls", f"""
+SELECT * FROM (
+  SELECT r.k, s.*, row_number() OVER (PARTITION BY r.k, s.account_id ORDER BY s.cdc_lsn DESC NULLS LAST,
+      s.file_name DESC NULLS LAST, s.file_row_number DESC NULLS LAST, s.loaded_at ASC NULLS LAST) AS rn
+  FROM runs r JOIN {source} s ON s.loaded_at < timezone('UTC', r.run_ts))
+WHERE rn = 1 AND NOT is_deleted"""),
+        ("grid", """
+SELECT a.account_id, r.k, r.run_ts
+FROM (SELECT DISTINCT account_id FROM polls) a JOIN runs r ON true"""),
+        ("seq", """
+SELECT g.account_id, g.k, g.run_ts, p.k IS NOT NULL AS present,
+       p.customer_name, p.email, p.country, p.tier, p.status, p.created_at, p.updated_at, p.cdc_lsn,
+       sum(CASE WHEN p.k IS NULL THEN 1 ELSE 0 END)
+         OVER (PARTITION BY g.account_id ORDER BY g.k ROWS UNBOUNDED PRECEDING) AS absences
+FROM grid g LEFT JOIN polls p ON p.k = g.k AND p.account_id IS NOT DISTINCT FROM g.account_id"""),
+        ("present", """
+SELECT *, row_number() OVER w AS pos, first_value(updated_at) OVER w AS first_u,
+       max(updated_at) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
+FROM seq WHERE present
+WINDOW w AS (PARTITION BY account_id, absences ORDER BY k)"""),
+        ("opens", """
+SELECT *, lead(updated_at) OVER (PARTITION BY account_id, absences ORDER BY k) AS next_open
+FROM present
+WHERE pos = 1 OR (first_u IS NOT NULL AND updated_at IS NOT NULL AND updated_at > prev_max)"""),
+        ("ends", """
+SELECT account_id, absences - 1 AS segment, run_ts AS end_ts FROM seq WHERE NOT present"""),
+        ("polling_history", """
+SELECT o.account_id, o.customer_name, o.email, o.country, o.tier, o.status, o.created_at, o.updated_at,
+       o.cdc_lsn, o.updated_at AS valid_from, coalesce(o.next_open, e.end_ts) AS valid_to
+FROM opens o LEFT JOIN ends e
+  ON e.account_id IS NOT DISTINCT FROM o.account_id AND e.segment = o.absences"""),
+    ]
+
+
+ACCOUNT_HISTORY_BY_POLLING_SQL = sql_with(
+    [("staged_accounts", STAGED_ACCOUNTS_SQL), *sql_polling_history()], "SELECT * FROM polling_history")
+
+POLLING_MISSED_VERSIONS_SQL = sql_with(
+    [*ACCOUNT_HISTORY_CTES, *sql_polling_history()], """
+SELECT account_version_key, account_id, cdc_lsn, tier, status, valid_from, valid_to
+FROM account_history h
+WHERE NOT EXISTS (SELECT 1 FROM polling_history p WHERE p.account_id = h.account_id AND p.cdc_lsn = h.cdc_lsn)""")

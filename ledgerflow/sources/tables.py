@@ -15,8 +15,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than task slots over all slots.
+
+    Parsing JSON documents is CPU-bound; a raw table held in one file and
+    one row group would otherwise be parsed by a single task.  A large
+    table already has many splits and is left as it is (no shuffle)."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_cdc_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "cdc_events")
+    """The raw change table, spread over the task slots when it is small."""
+    return spread_small_input(read_table(spark, data_dir, "cdc_events"))
 
 
 def read_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
