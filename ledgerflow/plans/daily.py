@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions import utc_instant, utc_micros
 from ledgerflow.operators.checks import freshness
-from ledgerflow.plans.history import account_history_by_polling, polling_runs
+from ledgerflow.plans.history import polling_runs, replay_polling_history
 from ledgerflow.plans.quality import (
     Models,
     accepted_value_violations,
@@ -147,15 +148,21 @@ def daily_close(spark: SparkSession, raw_changes: DataFrame, raw_settlements: Da
         return _step_rows(spark, steps)
 
     models = Models(changes, settlements, as_of=run_date)
+    # Staging is published as views; every later step reads them, so the
+    # run keeps them persisted (memory, spilling to disk) until it ends.
+    cached = []
     for view in ("stage_account_changes", "stage_transaction_changes", "stage_settlements"):
-        getattr(models, view).createOrReplaceTempView(view)
+        df = getattr(models, view).persist(StorageLevel.MEMORY_AND_DISK)
+        models.replace(view, df)
+        cached.append(df)
+        df.createOrReplaceTempView(view)
     for mart in ("current_accounts", "current_transactions", "account_history_from_log",
                  "reconcile_transactions", "daily_reconciliation_scorecard"):
         path = f"{publish_dir}/{mart}"
         getattr(models, mart).write.parquet(path)
         models.replace(mart, spark.read.parquet(path))
     runs = [r for r in polling_runs() if r <= now]
-    account_history_by_polling(spark, models.stage_account_changes, runs).write.parquet(
+    replay_polling_history(spark, models.stage_account_changes, runs).write.parquet(
         f"{publish_dir}/account_history_by_polling")
     steps.append(("build_models", "pass", 0))
 
@@ -174,6 +181,8 @@ def daily_close(spark: SparkSession, raw_changes: DataFrame, raw_settlements: Da
     steps += [(name, "fail" if n else "pass", n) for name, n in checks]
     gate = break_rate_gate(spark, models.daily_reconciliation_scorecard, batch).first()
     steps.append(("break_rate_gate", "pass" if gate["passed"] else "fail", 0 if gate["passed"] else 1))
+    for df in cached:
+        df.unpersist()
     return _step_rows(spark, steps)
 
 

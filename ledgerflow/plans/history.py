@@ -113,6 +113,53 @@ def account_history_by_polling(spark: SparkSession, account_changes: DataFrame,
     return final.select(*poll_cols, "valid_from", "valid_to")
 
 
+def replay_polling_history(spark: SparkSession, account_changes: DataFrame,
+                           runs: list[dt.datetime]) -> DataFrame:
+    """The history daily polling would have built over ``runs``, computed
+    in one plan instead of one stored run after another (for backfills).
+
+    Per account, the runs form segments of consecutive polls in which it is
+    present; the j-th poll that sees an account at run k follows k + 1 - j
+    absences, which names its segment.  A segment opens a version at its
+    first poll; a later poll opens one when its ``updated_at`` exceeds every
+    earlier one of the segment (never after a null first ``updated_at``).
+    A version closes at the next opening's ``updated_at``, else at the run
+    after the segment's last poll (the absence that ends it), else stays
+    open.  Every window shares the account partitioning, and an account has
+    at most one row per run, so no account's rows grow with its changes.
+    """
+    run_rows = spark.createDataFrame(
+        [(i, int(r.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000) for i, r in enumerate(runs)],
+        "run INT, run_us BIGINT")
+    run_times = F.array(*[utc_wallclock(r) for r in runs])
+    seen = account_changes.join(F.broadcast(run_rows), F.unix_micros("loaded_at") < F.col("run_us"))
+    polls = (latest_by_key(seen, ["run", "account_id"], LOG_ORDER, ["loaded_at"])
+             .where(~F.col("is_deleted")).select("run", *CURRENT_ACCOUNT_COLUMNS)
+             .repartition("account_id"))
+    by_account = Window.partitionBy("account_id").orderBy("run")
+    polls = polls.withColumn("_segment", F.col("run") - F.row_number().over(by_account))
+    seg = Window.partitionBy("account_id", "_segment").orderBy("run")
+    whole = seg.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    scored = polls.select(
+        "*",
+        F.row_number().over(seg).alias("_pos"),
+        F.first("updated_at").over(whole).alias("_first_u"),
+        F.max("updated_at").over(seg.rowsBetween(Window.unboundedPreceding, -1)).alias("_prev_max"),
+        F.max("run").over(whole).alias("_last_run"),
+    )
+    opens = scored.where(
+        (F.col("_pos") == 1)
+        | (F.col("_first_u").isNotNull() & F.col("updated_at").isNotNull()
+           & (F.col("updated_at") > F.col("_prev_max")))
+    )
+    ended = F.when(F.col("_last_run") + 1 < len(runs), F.element_at(run_times, F.col("_last_run") + 2))
+    return opens.select(
+        *CURRENT_ACCOUNT_COLUMNS,
+        F.col("updated_at").alias("valid_from"),
+        F.coalesce(F.lead("updated_at").over(seg), ended).alias("valid_to"),
+    )
+
+
 def missed_versions(log_history: DataFrame, polled_history: DataFrame) -> DataFrame:
     """Log versions no polling version saw (same account and LSN)."""
     seen = polled_history.select("account_id", "cdc_lsn").distinct()
@@ -195,8 +242,9 @@ def account_history_by_polling_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def polling_missed_versions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log versions that daily polling never saw."""
-    return missed_versions(account_history_from(spark, data_dir),
-                           account_history_by_polling_job(spark, data_dir))
+    changes = stage_account_changes(read_cdc_events(spark, data_dir))
+    return missed_versions(account_history_from_log(changes),
+                           replay_polling_history(spark, changes, polling_runs()))
 
 
 def account_field_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,14 @@ def route_topic(raw: DataFrame, topic: str) -> DataFrame:
     return raw.where(F.col("file_name").contains(topic + "/"))
 
 
+def _parsed(raw: DataFrame, topic: str) -> DataFrame:
+    """Rows of one topic with the document parsed once into ``_doc``; the
+    typed fields are projected from it in a separate step, so the JSON
+    text is parsed once per row, not once per field."""
+    return route_topic(raw, topic).select(
+        parse_document("record").alias("_doc"), "file_name", "file_row_number", "loaded_at")
+
+
 def _change_columns(doc):
     return [
         field(doc, "__op").alias("cdc_op"),
@@ -43,8 +51,8 @@ def _change_columns(doc):
 
 def stage_account_changes(raw: DataFrame) -> DataFrame:
     """Typed account changes: one row per delivered change."""
-    doc = parse_document("record")
-    return route_topic(raw, ACCOUNTS_TOPIC).select(
+    doc = F.col("_doc")
+    return _parsed(raw, ACCOUNTS_TOPIC).select(
         field(doc, "account_id", "bigint").alias("account_id"),
         field(doc, "customer_name").alias("customer_name"),
         field(doc, "email").alias("email"),
@@ -61,9 +69,9 @@ def stage_transaction_changes(raw: DataFrame, extra_fields: dict[str, str] | Non
     """Typed transaction changes: amounts as ``decimal(12,2)``, currency
     upper-cased.  ``extra_fields`` maps further document keys to types, for
     models that gain columns (for example ``{"channel": "string"}``)."""
-    doc = parse_document("record")
+    doc = F.col("_doc")
     extras = [field(doc, k, t).alias(k) for k, t in (extra_fields or {}).items()]
-    return route_topic(raw, TRANSACTIONS_TOPIC).select(
+    return _parsed(raw, TRANSACTIONS_TOPIC).select(
         field(doc, "transaction_id").alias("transaction_id"),
         field(doc, "account_id", "bigint").alias("account_id"),
         field(doc, "amount", "decimal(12,2)").alias("amount"),

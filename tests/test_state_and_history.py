@@ -155,3 +155,14 @@ def test_polling_matches_brute_force(spark):
     assert got_open == open_
     tiers = {(r["account_id"], r["valid_to"] is None): r["tier"] for r in hist}
     assert tiers[(3, True)] == "standard"
+
+
+def test_polling_replay_in_one_plan_equals_stored_runs(spark, sf_small):
+    from ledgerflow.plans.history import polling_runs, replay_polling_history
+    from ledgerflow.sources.tables import read_cdc_events
+    from tests.oracle import spark_rows
+
+    changes = stage_account_changes(read_cdc_events(spark, sf_small))
+    stored = account_history_by_polling(spark, changes, polling_runs())
+    replayed = replay_polling_history(spark, changes, polling_runs())
+    assert sorted(map(str, spark_rows(stored))) == sorted(map(str, spark_rows(replayed)))
