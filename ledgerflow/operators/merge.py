@@ -58,6 +58,32 @@ def upsert(target: DataFrame, accepted: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(typed, allowMissingColumns=True)
 
 
+def upsert_newer(target: DataFrame, winners: DataFrame, key: str, sequence: str) -> DataFrame:
+    """Keyed upsert in one full outer join: per key the winner replaces the
+    stored row when the key is new or its sequence is strictly greater (a
+    null stored sequence loses to any value; a null incoming one never
+    wins).  Equivalent to ``upsert(target, newer_than_target(...))`` but
+    shuffles the stored table once instead of twice.  Columns the target
+    lacks are appended, null in rows the merge leaves alone."""
+    t = target.select(*[F.col(c).alias(f"_t_{c}") for c in target.columns], F.lit(True).alias("_t_here"))
+    w = winners.select(*[F.col(c).alias(f"_w_{c}") for c in winners.columns], F.lit(True).alias("_w_here"))
+    j = t.join(w, F.col(f"_t_{key}").eqNullSafe(F.col(f"_w_{key}")), "full_outer")
+    t_seq, w_seq = F.col(f"_t_{sequence}"), F.col(f"_w_{sequence}")
+    take = F.col("_w_here").isNotNull() & (
+        F.col("_t_here").isNull()
+        | (w_seq.isNotNull() & (t_seq.isNull() | (w_seq > t_seq)))
+    )
+    j = j.withColumn("_take", take)
+    kept = [
+        F.when(F.col("_take"), F.col(f"_w_{f.name}").cast(f.dataType)).otherwise(F.col(f"_t_{f.name}")).alias(f.name)
+        if f.name in winners.columns else
+        F.when(~F.col("_take"), F.col(f"_t_{f.name}")).alias(f.name)
+        for f in target.schema.fields
+    ]
+    added = [F.when(F.col("_take"), F.col(f"_w_{c}")).alias(c) for c in winners.columns if c not in target.columns]
+    return j.select(*kept, *added)
+
+
 def merge_changes(
     target: DataFrame | None,
     changes: DataFrame,
@@ -73,5 +99,4 @@ def merge_changes(
     if target is None:
         return winners_of(changes)
     recent = changes if lookback is None else lookback_changes(changes, target, lookback)
-    accepted = newer_than_target(winners_of(recent), target, key, sequence)
-    return upsert(target, accepted, key)
+    return upsert_newer(target, winners_of(recent), key, sequence)

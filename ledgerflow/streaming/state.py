@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.latest import latest_by_key
-from ledgerflow.operators.merge import newer_than_target, upsert
+from ledgerflow.operators.merge import upsert_newer
 from ledgerflow.operators.scd2 import scd2_from_changes
 from ledgerflow.plans.history import ACCOUNT_VERSION_COLUMNS
 from ledgerflow.plans.staging import stage_account_changes, stage_transaction_changes
@@ -53,7 +53,7 @@ def merge_batch(state: CommittedBatches, batch_id: int, winners: DataFrame, key:
     def write(path: str) -> None:
         prev = state.read_latest()
         prev = initial if prev is None else prev
-        merged = winners if prev is None else upsert(prev, newer_than_target(winners, prev, key, "cdc_lsn"), key)
+        merged = winners if prev is None else upsert_newer(prev, winners, key, "cdc_lsn")
         merged.write.parquet(path)
     state.commit(batch_id, write)
 
