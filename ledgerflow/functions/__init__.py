@@ -9,6 +9,7 @@ from ledgerflow.functions.json_fields import field, flag, parse_document
 from ledgerflow.functions.money import div0, processor_fee
 from ledgerflow.functions.keys import version_key
 from ledgerflow.functions.time import (
+    runs_after,
     epoch_ms_to_utc,
     instant_to_utc,
     text_to_utc,
@@ -27,6 +28,7 @@ __all__ = [
     "instant_to_utc",
     "parse_document",
     "processor_fee",
+    "runs_after",
     "text_to_utc",
     "utc_date",
     "utc_hour_start",

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.functions import utc_instant, utc_micros
+from ledgerflow.functions import runs_after, utc_instant
 from ledgerflow.operators.checks import freshness
 from ledgerflow.plans.history import polling_runs, replay_polling_history
 from ledgerflow.plans.quality import (
@@ -205,17 +205,13 @@ def run_daily_close(spark: SparkSession, raw_changes: DataFrame, raw_settlements
     return report
 
 
-def runs_table(spark: SparkSession, first: dt.date, last: dt.date) -> DataFrame:
-    """One row per replayed run: ``run_date`` and its start as an instant."""
-    dates = date_range(spark, first, last, "run_date")
-    start_us = (F.unix_date("run_date").cast("bigint") * 86_400 + RUN_HOUR * 3600) * 1_000_000
-    return dates.select("run_date", F.timestamp_micros(start_us).alias("run_at"))
-
-
-def visible_per_run(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each row once per run that sees it (loaded before the run started).
-    The run list is one row per replayed day, so it is broadcast."""
-    return rows.join(F.broadcast(runs), F.col("loaded_at") < F.col("run_at")).drop("run_at")
+def visible_per_run(rows: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """Each row once per daily run that sees it (loaded before the run
+    started at 06:00), tagged with the run date; an ``explode`` of the
+    run indices, with no join against the run list."""
+    n = (last - first).days + 1
+    k = F.explode(runs_after("loaded_at", run_time(first), dt.timedelta(days=1), n))
+    return rows.withColumn("_run", k).withColumn("run_date", F.date_add(F.lit(first), F.col("_run"))).drop("_run")
 
 
 def rolling_reconciliation(spark: SparkSession, raw_changes: DataFrame, raw_settlements: DataFrame,
@@ -225,13 +221,15 @@ def rolling_reconciliation(spark: SparkSession, raw_changes: DataFrame, raw_sett
     Rows are copied to each run that saw them and every run is an
     independent reconciliation keyed by ``run_date``: the runs execute in
     parallel rather than one after another."""
-    runs = runs_table(spark, first, last)
-    txns = current_transactions(visible_per_run(stage_transaction_changes(raw_changes), runs), by=["run_date"])
-    sets = visible_per_run(stage_settlements(raw_settlements), runs)
+    runs = date_range(spark, first, last, "run_date")
+    txns = current_transactions(visible_per_run(stage_transaction_changes(raw_changes), first, last),
+                                by=["run_date"])
+    sets = visible_per_run(stage_settlements(raw_settlements), first, last)
     recon = reconcile(txns, sets, F.col("run_date"), 1, by=["run_date"])
     card = daily_scorecard(recon, by=["run_date"]).where(
         F.col("business_date") == F.date_sub("run_date", 1))
-    out = F.broadcast(runs.select("run_date")).join(card, "run_date", "left")
+    # One row per replayed day: a proven small side.
+    out = F.broadcast(runs).join(card, "run_date", "left")
     return out.select(
         "run_date",
         F.date_sub("run_date", 1).alias("batch_date"),

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import utc_instant, utc_wallclock
+from ledgerflow.functions import runs_after, utc_instant, utc_wallclock
 from ledgerflow.operators.asof import asof_join
 from ledgerflow.operators.scd2 import poll_snapshot, scd2_from_changes
 from ledgerflow.plans.staging import STAGED_ACCOUNTS_SQL, sql_with, stage_account_changes
@@ -67,16 +67,22 @@ def polling_runs(first: dt.datetime = POLL_FIRST_RUN, last: dt.datetime = POLL_L
     return runs
 
 
+def _runs_seeing(loaded_at: str, runs: list[dt.datetime]):
+    """Indices of the runs that see a row (it loaded before they started);
+    runs must be evenly spaced.  Each row is copied to those runs by an
+    ``explode``, with no join against the run list."""
+    every = runs[1] - runs[0] if len(runs) > 1 else dt.timedelta(days=1)
+    if any(b - a != every for a, b in zip(runs, runs[1:])):
+        raise ValueError("polling runs must be evenly spaced")
+    return runs_after(loaded_at, runs[0], every, len(runs))
+
+
 def polls_by_run(spark: SparkSession, account_changes: DataFrame, runs: list[dt.datetime],
                  path: str) -> DataFrame:
     """Current accounts as each run would poll them (changes loaded before
     the run), computed in one pass and stored partitioned by run index.
-    Each change is copied to the runs that see it; the run list is one
-    row per run, a proven small side to broadcast."""
-    run_rows = spark.createDataFrame(
-        [(i, int(r.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000) for i, r in enumerate(runs)],
-        "run INT, run_us BIGINT")
-    seen = account_changes.join(F.broadcast(run_rows), F.unix_micros("loaded_at") < F.col("run_us"))
+    Each change is copied to the runs that see it."""
+    seen = account_changes.withColumn("run", F.explode(_runs_seeing("loaded_at", runs)))
     polled = latest_by_key(seen, ["run", "account_id"], LOG_ORDER, ["loaded_at"])
     polled.where(~F.col("is_deleted")).select("run", *CURRENT_ACCOUNT_COLUMNS).write.partitionBy("run").parquet(path)
     return spark.read.parquet(path)
@@ -128,11 +134,8 @@ def replay_polling_history(spark: SparkSession, account_changes: DataFrame,
     open.  Every window shares the account partitioning, and an account has
     at most one row per run, so no account's rows grow with its changes.
     """
-    run_rows = spark.createDataFrame(
-        [(i, int(r.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000) for i, r in enumerate(runs)],
-        "run INT, run_us BIGINT")
     run_times = F.array(*[utc_wallclock(r) for r in runs])
-    seen = account_changes.join(F.broadcast(run_rows), F.unix_micros("loaded_at") < F.col("run_us"))
+    seen = account_changes.withColumn("run", F.explode(_runs_seeing("loaded_at", runs)))
     polls = (latest_by_key(seen, ["run", "account_id"], LOG_ORDER, ["loaded_at"])
              .where(~F.col("is_deleted")).select("run", *CURRENT_ACCOUNT_COLUMNS)
              .repartition("account_id"))

@@ -3,7 +3,7 @@ into the scans, and no window or join without a partitioning key."""
 
 from __future__ import annotations
 
-from ledgerflow.plans import history, monitoring, quality, reconciliation, reports, state
+from ledgerflow.plans import daily, history, monitoring, quality, reconciliation, reports, state
 
 
 def plan_of(df) -> str:
@@ -17,6 +17,8 @@ JOBS = [
     quality.source_constraint_violations_job,
     reports.account_transaction_summary_job,
     monitoring.out_of_order_arrivals_job,
+    daily.rolling_reconciliation_job,
+    history.polling_missed_versions_job,
 ]
 
 

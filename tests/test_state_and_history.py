@@ -166,3 +166,24 @@ def test_polling_replay_in_one_plan_equals_stored_runs(spark, sf_small):
     stored = account_history_by_polling(spark, changes, polling_runs())
     replayed = replay_polling_history(spark, changes, polling_runs())
     assert sorted(map(str, spark_rows(stored))) == sorted(map(str, spark_rows(replayed)))
+
+
+def test_salted_asof_join_equals_unsalted(spark, sf_small):
+    """Forcing every account with ten or more transactions to be salted
+    over seven buckets changes nothing in the result."""
+    from ledgerflow.operators.asof import asof_join
+    from ledgerflow.plans.history import account_history_from
+    from ledgerflow.plans.state import current_transactions_from, live_transactions
+    from tests.oracle import spark_rows
+
+    txns = live_transactions(current_transactions_from(spark, sf_small)).select(
+        "transaction_id", "account_id", "created_at")
+    hist = account_history_from(spark, sf_small).select(
+        "account_id", "valid_from", "valid_to", "cdc_lsn", "account_version_key", "tier")
+    plain = asof_join(txns, hist, "account_id", "transaction_id", "created_at",
+                      ["account_version_key", "tier"], salt_min_rows=10 ** 12)
+    salted = asof_join(txns, hist, "account_id", "transaction_id", "created_at",
+                       ["account_version_key", "tier"], salt_min_rows=10, salt_buckets=7)
+    assert "_salt" not in salted.columns
+    assert sorted(map(str, spark_rows(plain))) == sorted(map(str, spark_rows(salted)))
+    assert salted.count() == txns.count()
