@@ -54,51 +54,58 @@ def scd2_from_changes(
     )
 
 
-def poll_snapshot(
+def poll_snapshot_rows(
     open_versions: DataFrame,
     polled: DataFrame,
     key: str,
     updated_at: str,
     run_ts: dt.datetime | Column,
-) -> tuple[DataFrame, DataFrame]:
-    """One polling run against the open versions of a history.
+) -> DataFrame:
+    """One polling run against the open versions of a history, as one join
+    and one projection.
 
     ``open_versions`` has the polled columns plus ``valid_from``; every row
-    is open.  Returns ``(closed, still_open)``: versions this run closes
-    (with ``valid_to``) and the open versions after the run.  A key with no
-    open version is opened at its ``updated_at``; a strictly newer
-    ``updated_at`` closes the open version at that time and opens a new
-    one; an equal or older one changes nothing; an open key missing from
-    the poll is closed at ``run_ts``.  Keys compare null-safely.
+    is open.  Returns the versions this run closes (``kind`` 'closed', with
+    ``valid_to``) and the open versions after the run (``kind`` 'open').  A
+    key with no open version is opened at its ``updated_at``; a strictly
+    newer ``updated_at`` closes the open version at that time and opens a
+    new one; an equal or older one changes nothing; an open key missing
+    from the poll is closed at ``run_ts``.  Keys compare null-safely.
     """
     cols = list(polled.columns)
     run = run_ts if isinstance(run_ts, Column) else utc_wallclock(run_ts)
-    o = open_versions.select(
-        *[F.col(c).alias(f"o_{c}") for c in [*cols, "valid_from"]], F.lit(True).alias("_open")
-    )
+    o = open_versions.select(*[F.col(c).alias(f"o_{c}") for c in [*cols, "valid_from"]],
+                             F.lit(True).alias("_open"))
     p = polled.select(*[F.col(c).alias(f"p_{c}") for c in cols], F.lit(True).alias("_polled"))
     j = o.join(p, F.col(f"o_{key}").eqNullSafe(F.col(f"p_{key}")), "full_outer")
-    has_open = F.coalesce(F.col("_open"), F.lit(False))
-    was_polled = F.coalesce(F.col("_polled"), F.lit(False))
-    newer = F.coalesce(
-        has_open & was_polled & (F.col(f"p_{updated_at}") > F.col(f"o_{updated_at}")), F.lit(False)
-    )
-    j = (
-        j.withColumn("_opens", was_polled & (~has_open | newer))
-        .withColumn("_closes_at", F.when(has_open & ~was_polled, run).when(newer, F.col(f"p_{updated_at}")))
-        .withColumn("_has_open", has_open)
-    )
-    closed = j.where(F.col("_has_open") & F.col("_closes_at").isNotNull()).select(
-        *[F.col(f"o_{c}").alias(c) for c in cols],
-        F.col("o_valid_from").alias("valid_from"),
-        F.col("_closes_at").alias("valid_to"),
-    )
-    kept = j.where(F.col("_has_open") & F.col("_closes_at").isNull()).select(
-        *[F.col(f"o_{c}").alias(c) for c in cols],
-        F.col("o_valid_from").alias("valid_from"),
-    )
-    opened = j.where(F.col("_opens")).select(
-        *[F.col(f"p_{c}").alias(c) for c in cols],
-        F.col(f"p_{updated_at}").alias("valid_from"),
-    )
-    return closed, kept.unionByName(opened)
+    has_open = F.col("_open").isNotNull()
+    was_polled = F.col("_polled").isNotNull()
+    newer = F.coalesce(has_open & was_polled & (F.col(f"p_{updated_at}") > F.col(f"o_{updated_at}")),
+                       F.lit(False))
+    closes_at = F.when(has_open & ~was_polled, run).when(newer, F.col(f"p_{updated_at}"))
+    no_ts = F.lit(None).cast("timestamp_ntz")
+
+    def version(side: str, valid_from: Column, valid_to: Column, kind: str) -> Column:
+        return F.struct(*[F.col(f"{side}_{c}").alias(c) for c in cols],
+                        valid_from.alias("valid_from"), valid_to.alias("valid_to"), F.lit(kind).alias("kind"))
+
+    closed = F.when(has_open & closes_at.isNotNull(), version("o", F.col("o_valid_from"), closes_at, "closed"))
+    kept = F.when(has_open & closes_at.isNull(), version("o", F.col("o_valid_from"), no_ts, "open"))
+    opened = F.when(was_polled & (~has_open | newer),
+                    version("p", F.col(f"p_{updated_at}"), no_ts, "open"))
+    rows = j.select(F.explode(F.array(closed, kept, opened)).alias("_v"))
+    return rows.where(F.col("_v").isNotNull()).select("_v.*")
+
+
+def poll_snapshot(
+    open_versions: DataFrame,
+    polled: DataFrame,
+    key: str,
+    updated_at: str,
+    run_ts: dt.datetime | Column,
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`poll_snapshot_rows` split into ``(closed, still_open)``."""
+    rows = poll_snapshot_rows(open_versions, polled, key, updated_at, run_ts)
+    closed = rows.where(F.col("kind") == "closed").drop("kind")
+    still_open = rows.where(F.col("kind") == "open").drop("kind", "valid_to")
+    return closed, still_open

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import runs_after, utc_instant, utc_wallclock
 from ledgerflow.operators.asof import asof_join
-from ledgerflow.operators.scd2 import poll_snapshot, scd2_from_changes
+from ledgerflow.operators.scd2 import poll_snapshot_rows, scd2_from_changes
 from ledgerflow.plans.staging import STAGED_ACCOUNTS_SQL, sql_with, stage_account_changes
 from ledgerflow.operators.latest import latest_by_key
 from ledgerflow.plans.state import (
@@ -105,11 +105,8 @@ def account_history_by_polling(spark: SparkSession, account_changes: DataFrame,
         [], polls.drop("run").withColumn("valid_from", F.col("updated_at")).schema)
     for i, run in enumerate(runs):
         polled = polls.where(F.col("run") == i).select(*poll_cols)
-        closed, still_open = poll_snapshot(open_now, polled, "account_id", "updated_at", run)
         out = f"{root}/runs/run={i}"
-        closed.withColumn("kind", F.lit("closed")).unionByName(
-            still_open.withColumn("valid_to", F.lit(None).cast("timestamp_ntz")).withColumn("kind", F.lit("open"))
-        ).write.partitionBy("kind").parquet(out)
+        poll_snapshot_rows(open_now, polled, "account_id", "updated_at", run).write.partitionBy("kind").parquet(out)
         open_schema = open_now.schema
         open_now = (spark.read.schema(open_schema).parquet(f"{out}/kind=open")
                     if path_exists(spark, f"{out}/kind=open") else spark.createDataFrame([], open_schema))

@@ -213,14 +213,17 @@ def multiple_current_versions(models: Models) -> DataFrame:
 
 def ledger_value_conservation(models: Models) -> DataFrame:
     """One row with both totals when the settleable ledger value differs
-    from the ledger value carried into the reconciliation."""
+    from the ledger value carried into the reconciliation.  Both totals
+    come from one aggregate over the two tagged inputs."""
     captured = ["succeeded", "refunded"]
-    ledger = live_transactions(models.current_transactions).where(F.col("status").isin(*captured)).agg(
-        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(22,2)").alias("ledger_total"))
-    recon = models.reconcile_transactions.where(F.col("ledger_status").isin(*captured)).agg(
-        F.coalesce(F.sum("ledger_amount"), F.lit(0)).cast("decimal(22,2)").alias("recon_total"))
-    # Two one-row aggregates side by side.
-    return ledger.crossJoin(recon).where(F.col("ledger_total") != F.col("recon_total"))
+    ledger = live_transactions(models.current_transactions).where(F.col("status").isin(*captured)).select(
+        F.col("amount").alias("_ledger"), F.lit(None).cast("decimal(12,2)").alias("_recon"))
+    recon = models.reconcile_transactions.where(F.col("ledger_status").isin(*captured)).select(
+        F.lit(None).cast("decimal(12,2)").alias("_ledger"), F.col("ledger_amount").alias("_recon"))
+    totals = ledger.unionByName(recon).agg(
+        F.coalesce(F.sum("_ledger"), F.lit(0)).cast("decimal(22,2)").alias("ledger_total"),
+        F.coalesce(F.sum("_recon"), F.lit(0)).cast("decimal(22,2)").alias("recon_total"))
+    return totals.where(F.col("ledger_total") != F.col("recon_total"))
 
 
 def source_constraint_violations(models: Models) -> DataFrame:
