@@ -9,6 +9,7 @@ from ledgerflow.functions.json_fields import field, flag, parse_document
 from ledgerflow.functions.money import div0, processor_fee
 from ledgerflow.functions.keys import version_key
 from ledgerflow.functions.time import (
+    as_of_date,
     runs_after,
     epoch_ms_to_utc,
     instant_to_utc,
@@ -21,6 +22,7 @@ from ledgerflow.functions.time import (
 )
 
 __all__ = [
+    "as_of_date",
     "div0",
     "epoch_ms_to_utc",
     "field",

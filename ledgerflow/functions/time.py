@@ -81,3 +81,8 @@ def runs_after(instant: Column | str, first_run: dt.datetime, every: dt.timedelt
     since = F.unix_micros(_col(instant)) - F.lit(first_us)
     k0 = F.when(since < 0, F.lit(0)).otherwise(F.floor(since / F.lit(step_us)) + 1).cast("int")
     return F.when(k0 <= runs - 1, F.sequence(k0, F.lit(runs - 1))).otherwise(F.array().cast("array<int>"))
+
+
+def as_of_date(value: dt.date | None = None) -> Column:
+    """The reconciliation's as-of date: the given run date, else today."""
+    return F.lit(value) if value is not None else F.current_date()

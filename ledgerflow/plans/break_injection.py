@@ -129,12 +129,16 @@ def inject_breaks(extract: DataFrame, seed: int = DEFAULT_SEED) -> tuple[DataFra
 
 
 def write_feed(feed: DataFrame, answer_key: DataFrame, root: str) -> tuple[str, str]:
-    """Write one CSV file with a header per ``batch_date=`` folder, and the
-    answer key as JSON lines per batch date."""
+    """Write one CSV file with a header per ``dt=<batch date>`` folder, in
+    the seven-column settlement file layout, and the answer key as JSON
+    lines per batch date.  Each date's rows are written by one task, so a
+    folder holds one file."""
     feed_path, key_path = f"{root}/settlements", f"{root}/ground_truth"
-    (feed.select(*FEED_COLUMNS).repartition("batch_date")
-     .write.partitionBy("batch_date").option("header", True).csv(feed_path))
-    answer_key.repartition("batch_date").write.partitionBy("batch_date").json(key_path)
+    (feed.select(*FEED_COLUMNS, F.col("batch_date").cast("string").alias("dt"))
+     .repartition("dt").write.partitionBy("dt").option("header", True).csv(feed_path))
+    (answer_key.select("transaction_id", "expected_break", "batch_date",
+                       F.col("batch_date").cast("string").alias("dt"))
+     .repartition("dt").write.partitionBy("dt").json(key_path))
     return feed_path, key_path
 
 

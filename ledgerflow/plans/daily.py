@@ -36,6 +36,7 @@ from ledgerflow.plans.reconciliation import (
 from ledgerflow.plans.staging import stage_settlements, stage_transaction_changes, sql_with
 from ledgerflow.plans.state import current_transactions
 from ledgerflow.session import new_work_dir
+from ledgerflow.sources.sinks import publish
 from ledgerflow.sources.tables import read_cdc_events, read_settlements
 
 RUN_DATE = dt.date(2026, 2, 13)
@@ -117,7 +118,8 @@ def enforce_gate(gate: DataFrame) -> dict:
 
 
 def daily_close(spark: SparkSession, raw_changes: DataFrame, raw_settlements: DataFrame,
-                run_date: dt.date = RUN_DATE, publish_dir: str | None = None) -> DataFrame:
+                run_date: dt.date = RUN_DATE, publish_dir: str | None = None,
+                target: str = "prod") -> DataFrame:
     """Run the daily close and return one status row per step.
 
     Readiness of yesterday's batch, freshness, the model build (staging as
@@ -153,17 +155,14 @@ def daily_close(spark: SparkSession, raw_changes: DataFrame, raw_settlements: Da
     cached = []
     for view in ("stage_account_changes", "stage_transaction_changes", "stage_settlements"):
         df = getattr(models, view).persist(StorageLevel.MEMORY_AND_DISK)
-        models.replace(view, df)
+        models.replace(view, publish(df, view, "staging", target, publish_dir, "view"))
         cached.append(df)
-        df.createOrReplaceTempView(view)
     for mart in ("current_accounts", "current_transactions", "account_history_from_log",
                  "reconcile_transactions", "daily_reconciliation_scorecard"):
-        path = f"{publish_dir}/{mart}"
-        getattr(models, mart).write.parquet(path)
-        models.replace(mart, spark.read.parquet(path))
+        models.replace(mart, publish(getattr(models, mart), mart, "marts", target, publish_dir))
     runs = [r for r in polling_runs() if r <= now]
-    replay_polling_history(spark, models.stage_account_changes, runs).write.parquet(
-        f"{publish_dir}/account_history_by_polling")
+    publish(replay_polling_history(spark, models.stage_account_changes, runs),
+            "account_history_by_polling", "snapshots", target, publish_dir)
     steps.append(("build_models", "pass", 0))
 
     def count(df: DataFrame) -> int:

@@ -19,6 +19,7 @@ from ledgerflow.functions import utc_date, utc_instant, utc_wallclock
 from ledgerflow.operators.merge import merge_changes
 from ledgerflow.plans.staging import STAGED_TRANSACTIONS_SQL, sql_with, stage_transaction_changes
 from ledgerflow.plans.state import CURRENT_TRANSACTIONS_CTES, current_transactions, live_transactions, sql_latest, store_table
+from ledgerflow.schemas import TRANSACTION_FIELDS
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.tables import read_cdc_events
 
@@ -96,11 +97,14 @@ def daily_merge_runs(spark: SparkSession, changes: DataFrame, first_run: dt.date
         k += 1
 
 
-def snapshot_to_changes(rows: DataFrame, lsn: int, at: dt.datetime) -> DataFrame:
-    """Existing rows of a captured table as snapshot ('r') change rows."""
+def snapshot_to_changes(rows: DataFrame, lsn: int, at: dt.datetime,
+                        fields: list[str] | None = None) -> DataFrame:
+    """Existing rows of a captured table as snapshot ('r') change rows at
+    log position ``lsn`` and source time ``at``, in the staged change
+    shape, so a table captured without history can seed the change log.
+    ``fields`` are the table's columns (transactions by default)."""
     return rows.select(
-        "transaction_id", "account_id", "amount", "currency", "status", "merchant_category",
-        "created_at", "updated_at",
+        *(fields or TRANSACTION_FIELDS),
         F.lit("r").alias("cdc_op"),
         F.lit(lsn).cast("bigint").alias("cdc_lsn"),
         utc_wallclock(at).alias("cdc_source_ts"),
