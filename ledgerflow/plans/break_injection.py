@@ -9,8 +9,6 @@ bounded sequence (0.3% of that date's captured rows).
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 

@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import runs_after, utc_instant, utc_wallclock
+from ledgerflow.functions import runs_after, utc_wallclock
 from ledgerflow.operators.asof import asof_join
 from ledgerflow.operators.scd2 import poll_snapshot_rows, scd2_from_changes
 from ledgerflow.plans.staging import STAGED_ACCOUNTS_SQL, sql_with, stage_account_changes
@@ -16,7 +16,6 @@ from ledgerflow.operators.latest import latest_by_key
 from ledgerflow.plans.state import (
     LOG_ORDER,
     CURRENT_TRANSACTIONS_CTES,
-    current_accounts,
     current_transactions_from,
     live_transactions,
     store_table,

@@ -41,7 +41,6 @@ from ledgerflow.plans.staging import (
 )
 from ledgerflow.plans.state import (
     CURRENT_ACCOUNTS_CTES,
-    CURRENT_TRANSACTIONS_CTES,
     current_accounts,
     current_transactions,
     live_transactions,

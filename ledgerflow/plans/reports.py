@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.plans.quality import Models
-from ledgerflow.plans.reconciliation import RECONCILIATION_CTES, SCORECARD_CTES
+from ledgerflow.plans.reconciliation import RECONCILIATION_CTES
 from ledgerflow.plans.staging import STAGED_SETTLEMENTS_SQL, STAGED_TRANSACTIONS_SQL, sql_with
 from ledgerflow.plans.state import CURRENT_ACCOUNTS_CTES, CURRENT_TRANSACTIONS_CTES, current_transactions, live_transactions
 from ledgerflow.schemas import ORPHAN_SETTLEMENT

@@ -2,7 +2,8 @@
 
 Each micro-batch is written once, with Spark's file commit protocol, to a
 hidden staging folder partitioned by topic, date and hour, at most 1,000
-records per file and in offset order inside a file.  Its hour folders are
+records per file and in offset order inside a file (each task sorts its
+own rows; an hour is never gathered into one task).  Its hour folders are
 then moved to ``<root>/<topic>/dt=<dt>/hr=<hr>/b<batch>/``: the move is a
 rename to a name fixed by the batch id, so a batch replayed after a
 failure finishes its own moves and lands nothing twice.  Readers ignore
@@ -54,8 +55,9 @@ def land_batch(spark: SparkSession, docs: DataFrame, batch_id: int, root: str) -
         staging = staged[0].rsplit("/", 1)[0]
     else:
         staging = f"{root}/_staging/{tag}-{uuid.uuid4().hex}"
-        (docs.repartition("topic", "dt", "hr")
-         .sortWithinPartitions("topic", "dt", "hr", "kafka_partition", "kafka_offset")
+        # Each task writes its own files, sorted by broker partition and
+        # offset; an hour's records are not gathered into one task.
+        (docs.sortWithinPartitions("topic", "dt", "hr", "kafka_partition", "kafka_offset")
          .select("topic", "dt", "hr", "document")
          .write.partitionBy("topic", "dt", "hr")
          .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
