@@ -154,7 +154,7 @@ def hourly_change_counts(spark: SparkSession, raw_changes: DataFrame, state_root
                 F.substring_index("file_name", "/", 1).alias("topic"),
                 F.get_json_object("record", "$.__op").alias("op"),
                 F.window("loaded_at", "1 hour").start.alias("window_start"),
-                F.get_json_object("record", "$.__lsn").cast("bigint").alias("lsn"),
+                F.get_json_object("record", "$.__lsn").try_cast("bigint").alias("lsn"),
             ).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
             prev = state.read_latest()
             merged = partial if prev is None else prev.unionByName(partial).groupBy(*keys).agg(
@@ -182,6 +182,6 @@ SELECT topic, op, window_start, window_start + INTERVAL 1 HOUR AS window_end,
        count(*)::BIGINT AS change_rows, count(DISTINCT lsn)::BIGINT AS distinct_changes
 FROM (SELECT split_part(file_name, '/', 1) AS topic, record->>'__op' AS op,
              to_timestamp(floor(epoch(loaded_at) / 3600) * 3600) AS window_start,
-             (record->>'__lsn')::BIGINT AS lsn
+             try_cast(record->>'__lsn' AS BIGINT) AS lsn
       FROM cdc_events)
 GROUP BY topic, op, window_start"""
