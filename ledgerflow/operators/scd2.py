@@ -17,11 +17,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import utc_wallclock, version_key
 from ledgerflow.operators.latest import dedupe_changes
+from ledgerflow.operators.ordered import neighbour_values
 
 
 def scd2_from_changes(
@@ -31,6 +32,7 @@ def scd2_from_changes(
     ts: str,
     columns: Sequence[str],
     deleted: str = "is_deleted",
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Every committed version of every key.
 
@@ -39,11 +41,12 @@ def scd2_from_changes(
     named ``version_key``, ``columns``, ``valid_from``, ``valid_to``,
     ``is_current`` and ``sequence``.
     """
-    # Both windows share the key, so one hash partitioning serves them.
-    once = dedupe_changes(changes.repartition(key), [key], sequence)
-    w = Window.partitionBy(key).orderBy(F.col(sequence).asc_nulls_last())
-    bounded = once.withColumn("valid_to", F.lead(ts).over(w))
-    live = bounded.where(~F.col(deleted))
+    # Copies are reduced per (key, sequence) with a partial top-1 before
+    # the shuffle; the next change's time comes from a chunked ``lead`` that
+    # splits keys holding a large share of the versions over many tasks.
+    once = dedupe_changes(changes, [key], sequence)
+    bounded = neighbour_values(once, key, sequence, [ts], "next", prefix="_next_", hot=hot)
+    live = bounded.withColumn("valid_to", F.col(f"_next_{ts}")).where(~F.col(deleted))
     return live.select(
         version_key(key, sequence).alias("version_key"),
         *columns,

@@ -13,6 +13,7 @@ from ledgerflow.operators.asof import asof_join
 from ledgerflow.operators.scd2 import poll_snapshot_rows, scd2_from_changes
 from ledgerflow.plans.staging import STAGED_ACCOUNTS_SQL, sql_with, stage_account_changes
 from ledgerflow.operators.latest import latest_by_key
+from ledgerflow.operators.ordered import neighbour_values
 from ledgerflow.plans.state import (
     LOG_ORDER,
     CURRENT_TRANSACTIONS_CTES,
@@ -171,12 +172,10 @@ def field_changes(history: DataFrame) -> DataFrame:
     """Daily counts of changed account attributes between consecutive
     versions (by LSN) of each account."""
     fields = ["customer_name", "email", "country", "tier", "status"]
-    w = Window.partitionBy("account_id").orderBy(F.col("cdc_lsn").asc_nulls_last())
-    prev = history.select(
-        "account_id", "valid_from", "cdc_lsn", *fields,
-        F.row_number().over(w).alias("_pos"),
-        *[F.lag(c).over(w).alias(f"_prev_{c}") for c in fields],
-    ).where(F.col("_pos") > 1)
+    versions = history.select("account_id", "valid_from", "cdc_lsn", *fields, F.lit(True).alias("_seen"))
+    prev = neighbour_values(versions, "account_id", "cdc_lsn", [*fields, "_seen"], "prev", prefix="_prev_")
+    # The first version of an account has no previous one to compare with.
+    prev = prev.where(F.col("_prev__seen").isNotNull())
     changed = [
         F.when(~F.col(c).eqNullSafe(F.col(f"_prev_{c}")), F.lit(c)) for c in fields
     ]

@@ -187,3 +187,35 @@ def test_salted_asof_join_equals_unsalted(spark, sf_small):
     assert "_salt" not in salted.columns
     assert sorted(map(str, spark_rows(plain))) == sorted(map(str, spark_rows(salted)))
     assert salted.count() == txns.count()
+
+
+def test_chunked_windows_equal_plain_windows_on_real_changes(spark, sf_small):
+    """Treating every account with two or more changes as hot (split into
+    three chunks) changes neither the history nor the neighbour values."""
+    from pyspark.sql import Window
+
+    from ledgerflow.operators.ordered import later_minimum, neighbour_values
+    from ledgerflow.operators.scd2 import scd2_from_changes
+    from ledgerflow.operators.skew import hot_keys
+    from ledgerflow.plans.history import ACCOUNT_VERSION_COLUMNS
+    from ledgerflow.sources.tables import read_cdc_events
+    from tests.oracle import spark_rows
+
+    changes = stage_account_changes(read_cdc_events(spark, sf_small))
+    hot = hot_keys(changes, "account_id", 2)
+    assert hot.count() > 0
+    plain = scd2_from_changes(changes, "account_id", "cdc_lsn", "cdc_source_ts", ACCOUNT_VERSION_COLUMNS)
+    chunked = scd2_from_changes(changes, "account_id", "cdc_lsn", "cdc_source_ts", ACCOUNT_VERSION_COLUMNS, hot=hot)
+    assert sorted(map(str, spark_rows(plain))) == sorted(map(str, spark_rows(chunked)))
+
+    once = changes.groupBy("account_id", "cdc_lsn").agg(F.min("loaded_at").alias("first"))
+    w = Window.partitionBy("account_id").orderBy(F.col("cdc_lsn").asc_nulls_last())
+    expect = once.select("*", F.lag("first").over(w).alias("prev_first"))
+    got = neighbour_values(once, "account_id", "cdc_lsn", ["first"], "prev",
+                           hot=hot_keys(once, "account_id", 2), chunks=3)
+    assert sorted(map(str, spark_rows(expect))) == sorted(map(str, spark_rows(got)))
+    later = Window.partitionBy("account_id").orderBy(F.col("cdc_lsn").desc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    expect = once.select("*", F.when(F.col("cdc_lsn").isNotNull(), F.min("first").over(later)).alias("m"))
+    got = later_minimum(once, "account_id", "cdc_lsn", "first", "m", hot=hot_keys(once, "account_id", 2), chunks=3)
+    assert sorted(map(str, spark_rows(expect))) == sorted(map(str, spark_rows(got)))
