@@ -86,3 +86,9 @@ SETTLEMENT_CSV_SCHEMA = T.StructType([
     T.StructField("settled_at", T.TimestampType()),
     T.StructField("batch_date", T.DateType()),
 ])
+# Loaded settlement rows: the file columns, the file name and the load time.
+LOADED_SETTLEMENT_SCHEMA = T.StructType([
+    *SETTLEMENT_CSV_SCHEMA.fields,
+    T.StructField("file_name", T.StringType()),
+    T.StructField("loaded_at", T.TimestampType()),
+])

@@ -22,7 +22,7 @@ from ledgerflow.sources.topics import change_documents
 from ledgerflow.streaming.ingest import ingest_settlement_files, read_committed
 from ledgerflow.streaming.pipeline import topics_to_current_state
 from ledgerflow.streaming.state import table_stream
-from ledgerflow.schemas import SETTLEMENT_CSV_SCHEMA
+from ledgerflow.schemas import LOADED_SETTLEMENT_SCHEMA
 from tests.oracle import spark_rows
 
 
@@ -80,7 +80,7 @@ def test_settlement_loading_matches_brute_force(spark, sf_mid):
             want += [(*p, name) for p in parsed]
     ingest_settlement_files(spark, f"{work}/landing", f"{work}/raw", f"{work}/ck")
     ingest_settlement_files(spark, f"{work}/landing", f"{work}/raw", f"{work}/ck")
-    schema = SETTLEMENT_CSV_SCHEMA.add("file_name", "string").add("loaded_at", "timestamp")
+    schema = LOADED_SETTLEMENT_SCHEMA
     got = read_committed(spark, f"{work}/raw/loaded", schema).collect()
     norm = [(r[0], r[1], r[2], r[3], r[4], r[5].astimezone(dt.timezone.utc) if r[5] else None, r[6], r[7])
             for r in got]

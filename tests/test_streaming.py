@@ -17,7 +17,7 @@ from ledgerflow.streaming import state as st
 from ledgerflow.streaming.commits import CommittedBatches
 from ledgerflow.streaming.ingest import ingest_change_files, ingest_settlement_files, read_committed
 from ledgerflow.streaming.landing import land_change_topics
-from ledgerflow.schemas import SETTLEMENT_CSV_SCHEMA
+from ledgerflow.schemas import LOADED_SETTLEMENT_SCHEMA
 from tests.oracle import spark_rows
 
 
@@ -153,7 +153,7 @@ def test_settlement_ingest_rejects_malformed_files_whole(spark):
             f.write(text)
     for _ in range(2):
         ingest_settlement_files(spark, f"{work}/landing", f"{work}/raw", f"{work}/ck")
-    schema = SETTLEMENT_CSV_SCHEMA.add("file_name", "string").add("loaded_at", "timestamp")
+    schema = LOADED_SETTLEMENT_SCHEMA
     loaded = read_committed(spark, f"{work}/raw/loaded", schema).collect()
     assert sorted(r["settlement_id"] for r in loaded) == ["s1", "s2"]
     s2 = [r for r in loaded if r["settlement_id"] == "s2"][0]
