@@ -29,6 +29,7 @@ def asof_join(
     sequence: str = "cdc_lsn",
     salt_min_rows: int = 100_000,
     salt_buckets: int = 32,
+    salt_min_input_bytes: int | None = None,
 ) -> DataFrame:
     """Left as-of join: every event keeps one row; ``version_columns`` come
     from the version with ``valid_from <= event_ts < valid_to`` (open
@@ -45,7 +46,7 @@ def asof_join(
         # An empty or reversed interval can never hold an event.
         F.col("_v_to").isNull() | (F.col("_v_from") < F.col("_v_to"))
     ).withColumnRenamed("_v_key", key)
-    hot = hot_keys(events, key, salt_min_rows)
+    hot = hot_keys(events, key, salt_min_rows, min_input_bytes=salt_min_input_bytes)
     big, small = salt_join_sides(events, v, key, event_id, hot, salt_buckets)
     cond = (
         (big[key] == small[key])

@@ -16,10 +16,36 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = 1000) -> DataFrame:
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df`` (from file sizes and the plan),
+    without running a job; None when no estimate is available."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def split_threshold(df: DataFrame) -> int:
+    """Input size below which no key can overload a task: one task's read
+    split (``spark.sql.files.maxPartitionBytes``)."""
+    spark = df.sparkSession
+    raw = spark.conf.get("spark.sql.files.maxPartitionBytes", "128m")
+    return int(spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(str(raw)))
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = 1000,
+             min_input_bytes: int | None = None) -> DataFrame:
     """Keys with at least ``min_rows`` rows, at most the ``max_keys``
     largest.  The result is bounded by ``max_keys`` rows, so it is safe to
-    broadcast; keys beyond the bound stay correct, only unsalted."""
+    broadcast; keys beyond the bound stay correct, only unsplit.
+
+    When the whole input is estimated below ``min_input_bytes`` (by
+    default one task's read split) no key can overload a task, and the
+    result is an empty local table that the optimizer prunes away."""
+    limit = split_threshold(df) if min_input_bytes is None else min_input_bytes
+    size = estimated_bytes(df)
+    if size is not None and size < limit:
+        return df.sparkSession.createDataFrame([], df.select(key, F.lit(True).alias("_hot")).schema)
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     return (
         counts.where(F.col("_rows") >= min_rows)

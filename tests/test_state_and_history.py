@@ -183,7 +183,8 @@ def test_salted_asof_join_equals_unsalted(spark, sf_small):
     plain = asof_join(txns, hist, "account_id", "transaction_id", "created_at",
                       ["account_version_key", "tier"], salt_min_rows=10 ** 12)
     salted = asof_join(txns, hist, "account_id", "transaction_id", "created_at",
-                       ["account_version_key", "tier"], salt_min_rows=10, salt_buckets=7)
+                       ["account_version_key", "tier"], salt_min_rows=10, salt_buckets=7,
+                       salt_min_input_bytes=0)
     assert "_salt" not in salted.columns
     assert sorted(map(str, spark_rows(plain))) == sorted(map(str, spark_rows(salted)))
     assert salted.count() == txns.count()
@@ -202,7 +203,7 @@ def test_chunked_windows_equal_plain_windows_on_real_changes(spark, sf_small):
     from tests.oracle import spark_rows
 
     changes = stage_account_changes(read_cdc_events(spark, sf_small))
-    hot = hot_keys(changes, "account_id", 2)
+    hot = hot_keys(changes, "account_id", 2, min_input_bytes=0)
     assert hot.count() > 0
     plain = scd2_from_changes(changes, "account_id", "cdc_lsn", "cdc_source_ts", ACCOUNT_VERSION_COLUMNS)
     chunked = scd2_from_changes(changes, "account_id", "cdc_lsn", "cdc_source_ts", ACCOUNT_VERSION_COLUMNS, hot=hot)
@@ -212,10 +213,19 @@ def test_chunked_windows_equal_plain_windows_on_real_changes(spark, sf_small):
     w = Window.partitionBy("account_id").orderBy(F.col("cdc_lsn").asc_nulls_last())
     expect = once.select("*", F.lag("first").over(w).alias("prev_first"))
     got = neighbour_values(once, "account_id", "cdc_lsn", ["first"], "prev",
-                           hot=hot_keys(once, "account_id", 2), chunks=3)
+                           hot=hot_keys(once, "account_id", 2, min_input_bytes=0), chunks=3)
     assert sorted(map(str, spark_rows(expect))) == sorted(map(str, spark_rows(got)))
     later = Window.partitionBy("account_id").orderBy(F.col("cdc_lsn").desc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1)
     expect = once.select("*", F.when(F.col("cdc_lsn").isNotNull(), F.min("first").over(later)).alias("m"))
-    got = later_minimum(once, "account_id", "cdc_lsn", "first", "m", hot=hot_keys(once, "account_id", 2), chunks=3)
+    got = later_minimum(once, "account_id", "cdc_lsn", "first", "m", hot=hot_keys(once, "account_id", 2, min_input_bytes=0), chunks=3)
     assert sorted(map(str, spark_rows(expect))) == sorted(map(str, spark_rows(got)))
+
+
+def test_small_inputs_skip_hot_key_detection(spark, sf_small):
+    from ledgerflow.operators.skew import hot_keys
+    from ledgerflow.sources.tables import read_cdc_events
+
+    changes = stage_account_changes(read_cdc_events(spark, sf_small))
+    assert hot_keys(changes, "account_id", 1).count() == 0
+    assert hot_keys(changes, "account_id", 1, min_input_bytes=0).count() > 0
