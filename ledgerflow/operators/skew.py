@@ -45,7 +45,9 @@ def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = 1000,
     limit = split_threshold(df) if min_input_bytes is None else min_input_bytes
     size = estimated_bytes(df)
     if size is not None and size < limit:
-        return df.sparkSession.createDataFrame([], df.select(key, F.lit(True).alias("_hot")).schema)
+        # An always-false filter: the optimizer replaces it with an empty
+        # local relation, so no job scans the input for it.
+        return df.select(key, F.lit(True).alias("_hot")).where(F.lit(False))
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     return (
         counts.where(F.col("_rows") >= min_rows)
