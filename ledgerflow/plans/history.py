@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import runs_after, utc_wallclock
 from ledgerflow.operators.asof import asof_join
+from ledgerflow.operators.skew import estimated_bytes, split_threshold
 from ledgerflow.operators.scd2 import poll_snapshot_rows, scd2_from_changes
 from ledgerflow.plans.staging import STAGED_ACCOUNTS_SQL, sql_with, stage_account_changes
 from ledgerflow.operators.latest import latest_by_key
@@ -251,10 +252,16 @@ def account_field_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transactions_with_account_version_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live transactions with the account version in force at creation."""
-    return transactions_with_account_version(
-        current_transactions_from(spark, data_dir), account_history_from(spark, data_dir)
-    )
+    """Live transactions with the account version in force at creation.
+
+    On an input large enough for hot-account detection to run, the current
+    transactions are stored once first, so the detection pass and the join
+    read the stored table instead of parsing the raw changes twice."""
+    txns = current_transactions_from(spark, data_dir)
+    size = estimated_bytes(txns)
+    if size is None or size >= split_threshold(txns):
+        txns = store_table(spark, txns, "current_transactions")
+    return transactions_with_account_version(txns, account_history_from(spark, data_dir))
 
 
 def transactions_on_inactive_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
