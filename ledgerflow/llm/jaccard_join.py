@@ -13,9 +13,10 @@
 from __future__ import annotations
 
 import heapq
+from array import array
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import groupby
 from math import exp, log2, sqrt
@@ -138,50 +139,72 @@ def describe_sets(width: int, percent: int):
     return run
 
 
+def often_listed(lists: list[list[int]], need: int) -> Iterator[int]:
+    """Numbers that stand in at least ``need`` of the sorted lists.
+
+    All but the longest lists are merged.  What is too rare there cannot reach
+    ``need``; the rest is looked up in the long lists, from the shortest on."""
+    lists = sorted(lists, key=len)
+    n_long = min(need - 1, int(need / (PROBE_COST * log2(len(lists[-1]) + 1) + 1)))
+    short, long = lists[:len(lists) - n_long], lists[len(lists) - n_long:]
+    for number, run in groupby(heapq.merge(*short)):
+        count, left = sum(1 for _ in run), n_long
+        for entries in long:
+            if not need - left <= count < need:
+                break
+            at = bisect_left(entries, number)
+            count += at < len(entries) and entries[at] == number
+            left -= 1
+        if count >= need:
+            yield number
+
+
 def similar_sets(sets: list[np.ndarray], sides: list[int], percent: int) -> list[tuple[int, int]]:
     """Links that connect all similar sets of a block, as positions.
 
     Sets are indexed from small to large.  A set similar to the current one,
-    of n elements, holds at least ``percent`` of them.  All but the longest
-    lists are merged; a set that occurs too rarely there cannot reach that
-    number.  Sets already connected to the current one, and sets of the same
-    side (unless 0), need no test."""
+    of n elements, holds at least ``percent`` of them.  Sets that are already
+    connected to the current one are taken out of its lists, so a large group
+    of near copies costs each of its sets one comparison: with the set that was
+    last added to most of the lists.  Sets of the same side (unless 0) need no
+    comparison."""
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-    sizes = [len(sets[i]) for i in order]
+    sizes, side = np.array([len(sets[i]) for i in order]), np.array([sides[i] for i in order])
     values, counts = np.unique(np.concatenate(sets), return_counts=True)
     shared = values[counts > 1]
-    index: dict[int, list[int]] = defaultdict(list)
-    parent = list(range(len(order)))
-    links = []
-
-    def top(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = i = parent[parent[i]]
-        return i
+    index: dict[int, array] = defaultdict(lambda: array("i"))
+    group, links = np.arange(len(order)), []
 
     for this, position in enumerate(order):
-        size, side = sizes[this], sides[position]
+        size = len(sets[position])
         need = -(-percent * size // 100)
+        first = np.searchsorted(sizes, need)
         tokens = np.intersect1d(sets[position], shared, assume_unique=True).tolist()
-        lists = sorted((index[t] for t in tokens if t in index), key=len)
-        if len(lists) >= need > 0:
-            n_long = min(need - 1, int(need / (PROBE_COST * log2(len(lists[-1]) + 1) + 1)))
-            short, long = lists[:len(lists) - n_long], lists[len(lists) - n_long:]
-            first = bisect_left(sizes, need)
-            for other, run in groupby(heapq.merge(*short)):
-                common = sum(1 for _ in run)
-                if common < need - n_long or other < first or top(other) == top(this):
-                    continue
-                if side and sides[order[other]] == side:
-                    continue
-                for left, entries in enumerate(reversed(long)):
-                    at = bisect_left(entries, other)
-                    common += at < len(entries) and entries[at] == other
-                    if common + n_long - left - 1 < need:
-                        break
+        lists = [np.frombuffer(index[token], np.int32) for token in tokens if token in index]
+
+        def connect(others: Iterable[int]) -> bool:
+            """Link the current set to the first similar one."""
+            for other in others:
+                common = len(np.intersect1d(sets[position], sets[order[other]], assume_unique=True))
                 if 100 * common >= percent * (size + sizes[other] - common):
-                    parent[top(other)] = top(this)
                     links.append((position, order[other]))
+                    group[group == group[other]] = group[this]
+                    return True
+            return False
+
+        if len(lists) >= need:
+            connect([np.bincount([entries[-1] for entries in lists]).argmax()])
+            # A similar set is missing from few lists, so it stands in one of the shortest.
+            lists.sort(key=len)
+            if (group[np.concatenate(lists[:len(lists) - need + 1])] != group[this]).any():
+                entries, token_no = np.concatenate(lists), np.repeat(np.arange(len(lists)), list(map(len, lists)))
+                fits = (entries >= first) & ((side[entries] != side[this]) | (side[this] == 0))
+                while True:
+                    fits &= group[entries] != group[this]
+                    rest = np.split(entries[fits], np.flatnonzero(np.diff(token_no[fits])) + 1)
+                    if len(rest) < need or not len(rest[0]) or not connect(often_listed([r.tolist() for r in rest], need)):
+                        break
+        del lists  # arrays cannot grow while in use
         for token in tokens:
             index[token].append(this)
     return links
@@ -217,7 +240,7 @@ def _blocks(families: DataFrame, block_shingles: int) -> DataFrame:
     return dealt.select("doc_id", "set_id", F.when(F.col("chunks") > 1, pairs).otherwise(alone).alias("blocks"))
 
 
-def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, block_shingles: int = 4_000_000) -> DataFrame:
+def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, block_shingles: int = 1_000_000) -> DataFrame:
     """Rows (``doc_id``, ``n_shingles``, ``component_id``), one per row of
     ``docs`` (``doc_id``, ``text``).
 
@@ -241,7 +264,8 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, block_shin
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
     members = stored(families.join(distinct_sets, "set_id"), "similar_texts")
     blocks = stored(_blocks(members, block_shingles), "similar_texts").withColumnRenamed("doc_id", "_id")
-    texts = docs.join(blocks, docs["doc_id"].eqNullSafe(blocks["_id"])).select("set_id", "text", F.inline("blocks"))
+    # Texts are always shuffled once here; a broadcast would grow with the families.
+    texts = docs.join(blocks.hint("merge"), docs["doc_id"].eqNullSafe(blocks["_id"])).select("set_id", "text", F.inline("blocks"))
     links = texts.groupBy("block").applyInPandas(search_block(width, percent), "a long, b long")
 
     groups = connected_components(links).withColumnRenamed("node", "set_id")

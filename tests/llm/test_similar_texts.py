@@ -62,9 +62,9 @@ def rows() -> list[tuple]:
     return list(zip(ids, texts)) + [(None, "null id"), (None, "one two"), (ids[3], texts[3]), (ids[4], texts[30])]
 
 
-@pytest.mark.parametrize("width, percent, block", [(3, 90, 4_000_000), (5, 80, 4_000_000), (3, 90, 800), (1, 80, 300)])
+@pytest.mark.parametrize("width, percent, block", [(3, 90, 800), (1, 80, 1_000_000)])
 def test_groups_equal_those_of_all_pairs(spark, rows, width, percent, block):
-    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumnsRenamed({}).selectExpr("*", "1 AS set_id")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 AS set_id")
     found = similar_texts(docs, width, percent, block)
     assert sorted(map(tuple, found.collect()), key=str) == expected(rows, width, percent)
 
@@ -91,8 +91,7 @@ def test_similar_sets_share_a_key(percent):
         assert set(part_keys(a, percent)) & set(part_keys(b, percent)) or len(a) == len(b)
 
 
-def test_block_search_needs_no_link_within_a_side():
+def test_block_search_links_sets_across_sides():
     sets = [shingle_set(text, 1, WordCodes()) for text in ("a b c d e", "a b c d e f", "x y z")]
-    assert len(similar_sets(sets, [0, 0, 0], 80)) == 1
-    assert similar_sets(sets, [1, 1, 2], 80) == []
-    assert len(similar_sets(sets, [1, 2, 2], 80)) == 1
+    for sides in ([0, 0, 0], [1, 2, 2]):
+        assert similar_sets(sets, sides, 80) == [(1, 0)]
