@@ -74,6 +74,12 @@ def _restore_hash(seeds: list[int], size: int, slots: list[tuple[bytes, int]]) -
     return restored
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Tokens and ranks from a file of lines with a base64 token and its rank."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
 class BytePairCodec:
     """Encodes texts to token ids and back; ids are ranks."""
 
@@ -83,12 +89,6 @@ class BytePairCodec:
         self.name = hash(tuple(sorted(self.tokens.items())[-1000:]))
         self.split = regex.compile(SPLIT)
 
-    @classmethod
-    def load(cls, path: str) -> BytePairCodec:
-        """Read a file of lines with a base64 token and its rank."""
-        with open(path, "rb") as lines:
-            return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
-
     def merge(self, piece: bytes) -> list[int]:
         """Ids of a piece: the pair with the lowest rank is joined first, the
         leftmost of equals, until no pair of neighbours is a token."""

@@ -35,7 +35,7 @@ def _is_iban(match: Column) -> Column:
         code = F.ascii(char)
         return F.when(code >= 65, rest * 100 + code - 55).otherwise(rest * 10 + code - 48) % 97
 
-    return F.length(compact).between(15, 34) & (F.aggregate(F.split(moved, "(?!^)"), F.lit(0), step) == 1)
+    return F.length(compact).between(15, 34) & (F.aggregate(F.split(moved, "(?!^|$)"), F.lit(0), step) == 1)
 
 
 @dataclass(frozen=True)

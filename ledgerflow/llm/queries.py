@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.byte_bpe import BytePairCodec, decode_ids, encode_text
+from ledgerflow.llm.byte_bpe import SPLIT, BytePairCodec, decode_ids, encode_text, read_ranks
 from ledgerflow.llm.jaccard_join import similar_texts
 from ledgerflow.llm.language_id import UNKNOWN, fit_language_filters, language_of
 from ledgerflow.llm.neighbours import nearest_vectors
@@ -25,10 +26,9 @@ END_OF_TEXT = 50256
 LEAST_KNOWN, SHORT_TEXT = 0.1, 40
 
 
-def vocabulary(folder: str | None = None) -> BytePairCodec:
+def vocabulary(folder: str | None = None) -> dict[bytes, int]:
     """The 50k-token byte-level vocabulary in ``folder`` (default: TOKENIZER_DIR)."""
-    folder = folder or os.environ["TOKENIZER_DIR"]
-    return BytePairCodec.load(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    return read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of each document's ids and of its decoded bytes."""
-    codec = vocabulary()
+    codec = BytePairCodec(vocabulary())
     docs = read_table(spark, data_dir, "documents").select("doc_id", encode_text(F.col("text"), codec).alias("ids"))
     return docs.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
@@ -118,7 +118,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token files of all documents: where each piece of a document is."""
-    return pack_documents(read_table(spark, data_dir, "documents"), vocabulary(), END_OF_TEXT)
+    encoding = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=vocabulary(), special_tokens={})
+    return pack_documents(read_table(spark, data_dir, "documents"), encoding, END_OF_TEXT)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -150,5 +151,5 @@ def repeat_by_source_weight(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, little-endian unsigned 32-bit integers."""
-    ids = docs.select("doc_id", "lang", "source", encode_text(F.col("text"), vocabulary()).alias("ids"))
+    ids = docs.select("doc_id", "lang", "source", encode_text(F.col("text"), BytePairCodec(vocabulary())).alias("ids"))
     return ids.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))

@@ -13,10 +13,10 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 
 from ledgerflow.llm import files
-from ledgerflow.llm.byte_bpe import BytePairCodec
 from ledgerflow.llm.storage import stored
 from ledgerflow.session import new_work_dir
 
@@ -104,7 +104,7 @@ def write_rows(folder: str, docs: list[tuple[int | None, np.ndarray]], length: i
     })
 
 
-def pack_documents(docs: DataFrame, codec: BytePairCodec, end_of_text: int, length: int = 2048,
+def pack_documents(docs: DataFrame, encoding: tiktoken.Encoding, end_of_text: int, length: int = 2048,
                    group_tokens: int = 1 << 23) -> DataFrame:
     """Encode ``docs`` (``doc_id``, ``text``), write packed rows of ``length``
     ids to the shared folder and return where every piece of a document is:
@@ -117,13 +117,13 @@ def pack_documents(docs: DataFrame, codec: BytePairCodec, end_of_text: int, leng
     A task that runs again writes new files; the result names only those of
     finished tasks."""
     folder = new_work_dir(docs.sparkSession, "token_rows")
-    kind = np.uint16 if max(end_of_text, *codec.tokens) < 1 << 16 else np.uint32
+    kind = np.uint16 if max(end_of_text, encoding.max_token_value) < 1 << 16 else np.uint32
 
     def groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[tuple[int | None, np.ndarray]]]:
         group, size = [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-                ids = np.frombuffer(codec.encode(text.as_py() or ""), "<u4").astype(kind)
+                ids = encoding.encode_to_numpy(text.as_py() or "", disallowed_special=()).astype(kind)
                 group.append((doc_id.as_py(), np.append(ids, kind(end_of_text))))
                 size += len(ids) + 1
                 if size >= group_tokens:
