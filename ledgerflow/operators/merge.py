@@ -16,54 +16,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def high_water_mark(target: DataFrame, column: str):
-    """The target's greatest ``column`` as an uncorrelated scalar subquery
-    (no driver round trip)."""
-    return target.select(F.max(column)).scalar()
-
-
 def lookback_changes(changes: DataFrame, target: DataFrame, lookback: dt.timedelta,
                      loaded_at: str = "loaded_at", target_loaded_at: str = "_loaded_at") -> DataFrame:
     """Changes loaded strictly after the target's newest load time minus
-    ``lookback``.  An empty target has no mark, and every change is read."""
-    mark = high_water_mark(target, target_loaded_at)
-    secs = int(lookback.total_seconds())
-    cutoff = mark - F.expr(f"INTERVAL {secs} SECONDS")
-    return changes.where(F.coalesce(F.col(loaded_at) > cutoff, F.lit(True)))
+    ``lookback``.  An empty target has no mark, and every change is read.
 
-
-def newer_than_target(winners: DataFrame, target: DataFrame, key: str, sequence: str) -> DataFrame:
-    """Winners whose key is new, or whose sequence is strictly greater than
-    the stored one.  A null stored sequence loses to any value; a null
-    incoming one never replaces a stored row.  Keys compare null-safely."""
-    stored = target.select(F.col(key).alias("_t_key"), F.col(sequence).alias("_t_seq"))
-    blocked = (
-        F.col(key).eqNullSafe(F.col("_t_key"))
-        & F.coalesce(F.col("_t_seq") >= F.col(sequence), F.col(sequence).isNull())
-    )
-    return winners.join(stored, blocked, "left_anti")
-
-
-def upsert(target: DataFrame, accepted: DataFrame, key: str) -> DataFrame:
-    """Replace or insert ``accepted`` rows by key.  Columns the target lacks
-    are appended (null in untouched rows); columns it has keep their order
-    and type."""
-    keys = accepted.select(F.col(key).alias("_a_key"))
-    kept = target.join(keys, target[key].eqNullSafe(F.col("_a_key")), "left_anti")
-    widened = [c for c in accepted.columns if c not in target.columns]
-    typed = accepted.select(
-        *[F.col(f.name).cast(f.dataType) for f in target.schema.fields if f.name in accepted.columns],
-        *widened,
-    )
-    return kept.unionByName(typed, allowMissingColumns=True)
+    The mark is read first, so that the bound is a literal, which reaches the
+    scan and skips files and row groups loaded earlier."""
+    mark = target.select((F.unix_micros(F.max(target_loaded_at)))).first()[0]
+    if mark is None:
+        return changes
+    return changes.where(F.col(loaded_at) > F.timestamp_micros(F.lit(mark - lookback // dt.timedelta(microseconds=1))))
 
 
 def upsert_newer(target: DataFrame, winners: DataFrame, key: str, sequence: str) -> DataFrame:
     """Keyed upsert in one full outer join: per key the winner replaces the
     stored row when the key is new or its sequence is strictly greater (a
     null stored sequence loses to any value; a null incoming one never
-    wins).  Equivalent to ``upsert(target, newer_than_target(...))`` but
-    shuffles the stored table once instead of twice.  Columns the target
+    wins).  The stored table is shuffled once.  Columns the target
     lacks are appended, null in rows the merge leaves alone."""
     t = target.select(*[F.col(c).alias(f"_t_{c}") for c in target.columns], F.lit(True).alias("_t_here"))
     w = winners.select(*[F.col(c).alias(f"_w_{c}") for c in winners.columns], F.lit(True).alias("_w_here"))

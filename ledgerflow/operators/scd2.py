@@ -7,7 +7,7 @@ Two ways to build history:
   change of the key in log order; a delete only closes the version before
   it.  Versions are never compacted, so intervals may be empty or reversed
   when source clocks disagree with log order.
-* ``poll_snapshot`` compares a polled current-state table with the open
+* ``poll_snapshot_rows`` compares a polled current-state table with the open
   versions of a stored history by ``updated_at``.  It closes and opens
   versions but never sees changes that happened between two polls.
 """
@@ -98,17 +98,3 @@ def poll_snapshot_rows(
                     version("p", F.col(f"p_{updated_at}"), no_ts, "open"))
     rows = j.select(F.explode(F.array(closed, kept, opened)).alias("_v"))
     return rows.where(F.col("_v").isNotNull()).select("_v.*")
-
-
-def poll_snapshot(
-    open_versions: DataFrame,
-    polled: DataFrame,
-    key: str,
-    updated_at: str,
-    run_ts: dt.datetime | Column,
-) -> tuple[DataFrame, DataFrame]:
-    """:func:`poll_snapshot_rows` split into ``(closed, still_open)``."""
-    rows = poll_snapshot_rows(open_versions, polled, key, updated_at, run_ts)
-    closed = rows.where(F.col("kind") == "closed").drop("kind")
-    still_open = rows.where(F.col("kind") == "open").drop("kind", "valid_to")
-    return closed, still_open

@@ -9,6 +9,8 @@ bounded sequence (0.3% of that date's captured rows).
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,16 +70,9 @@ def inject_breaks(extract: DataFrame, seed: int = DEFAULT_SEED) -> tuple[DataFra
     ``answer_key`` is ``(batch_date, transaction_id, expected_break)`` for
     every injected break, missing settlements included.
     """
-    cut_missing = RATES[MISSING_SETTLEMENT]
-    cut_mismatch = cut_missing + RATES[AMOUNT_MISMATCH]
-    cut_dup = cut_mismatch + RATES[DUPLICATE_SETTLEMENT]
-    u = uniform(seed, "break", "transaction_id")
-    captured = extract.where(F.col("kind") == "captured").withColumn(
-        "expected_break",
-        F.when(u < cut_missing, F.lit(MISSING_SETTLEMENT))
-        .when(u < cut_mismatch, F.lit(AMOUNT_MISMATCH))
-        .when(u < cut_dup, F.lit(DUPLICATE_SETTLEMENT)),
-    )
+    drawn = uniform(seed, "break", "transaction_id")
+    breaks = F.coalesce(*[F.when(drawn < limit, kind) for kind, limit in zip(RATES, accumulate(RATES.values()))])
+    captured = extract.where(F.col("kind") == "captured").withColumn("expected_break", breaks)
     # Mismatch: move by 0.01 to 5.00 either way; when a downward move would
     # fall below 0.01 it goes upward instead, so it never equals the original.
     delta = (F.floor(uniform(seed, "delta", "transaction_id") * 500) + 1).cast("decimal(12,2)") / 100

@@ -27,13 +27,8 @@ from ledgerflow.plans.quality import (
     unique_key_violations,
     unknown_account_references,
 )
-from ledgerflow.plans.reconciliation import (
-    SQL_SCORECARD_BODY,
-    daily_scorecard,
-    reconcile,
-    sql_reconciliation_ctes,
-)
-from ledgerflow.plans.staging import stage_settlements, stage_transaction_changes, sql_with
+from ledgerflow.plans.reconciliation import daily_scorecard, reconcile
+from ledgerflow.plans.staging import stage_settlements, stage_transaction_changes
 from ledgerflow.plans.state import current_transactions
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.sinks import publish
@@ -322,41 +317,3 @@ SETTLEMENT_BATCH_READY_SQL = """
 SELECT d.batch_date::DATE AS batch_date, coalesce(c.n, 0)::BIGINT AS settlement_rows, coalesce(c.n, 0) > 0 AS ready
 FROM (SELECT unnest(range(DATE '2026-01-29', DATE '2026-02-15', INTERVAL 1 DAY))::DATE AS batch_date) d
 LEFT JOIN (SELECT batch_date, count(*) AS n FROM settlements GROUP BY batch_date) c USING (batch_date)"""
-
-BREAK_RATE_GATE_SQL = sql_with([*sql_reconciliation_ctes(), ("scorecard", SQL_SCORECARD_BODY)], """
-SELECT DATE '2026-02-12' AS batch_date, s.transactions, s.breaks, s.break_rate, s.amount_at_risk,
-       coalesce(s.break_rate <= 0.05, false) AS passed
-FROM (SELECT 1) LEFT JOIN scorecard s ON s.business_date = DATE '2026-02-12'""")
-
-
-def _sql_run(run_date: str, prefix: str) -> list[tuple[str, str]]:
-    t = f"TIMESTAMPTZ '{run_date} 06:00:00+00'"
-    return [
-        (f"{prefix}changes", f"SELECT * FROM cdc_events WHERE loaded_at < {t}"),
-        (f"{prefix}settlements", f"SELECT * FROM settlements WHERE loaded_at < {t}"),
-        *sql_reconciliation_ctes(run_date, 1, f"{prefix}changes", f"{prefix}settlements", prefix),
-    ]
-
-
-BREAK_STATUS_CHANGES_SQL = sql_with(_sql_run("2026-02-12", "a_") + _sql_run("2026-02-13", "b_"), """
-SELECT coalesce(b.transaction_id, a.transaction_id) AS transaction_id,
-       a.break_type AS break_type_before, b.break_type AS break_type_after,
-       a.amount_at_risk AS amount_at_risk_before, b.amount_at_risk AS amount_at_risk_after,
-       CASE WHEN b.here THEN b.business_date ELSE a.business_date END AS business_date
-FROM (SELECT *, true AS here FROM a_reconciliation) a
-FULL OUTER JOIN (SELECT *, true AS here FROM b_reconciliation) b
-  ON a.transaction_id IS NOT DISTINCT FROM b.transaction_id
-WHERE a.here IS NULL OR b.here IS NULL OR a.break_type IS DISTINCT FROM b.break_type""")
-
-ROLLING_RECONCILIATION_SQL = sql_with(
-    [ctes for d in range(1, 16) for ctes in _sql_run(f"2026-02-{d:02d}", f"r{d}_")]
-    + [(f"r{d}_card", SQL_SCORECARD_BODY.replace("FROM reconciliation", f"FROM r{d}_reconciliation"))
-       for d in range(1, 16)]
-    + [("cards", "\nUNION ALL\n".join(
-        f"SELECT DATE '2026-02-{d:02d}' AS run_date, * FROM r{d}_card WHERE business_date = DATE '2026-02-{d:02d}' - 1"
-        for d in range(1, 16)))],
-    """
-SELECT r.run_date, (r.run_date - 1)::DATE AS batch_date, c.transactions, c.breaks, c.break_rate,
-       c.amount_at_risk, coalesce(c.break_rate <= 0.05, false) AS passed
-FROM (SELECT unnest(range(DATE '2026-02-01', DATE '2026-02-16', INTERVAL 1 DAY))::DATE AS run_date) r
-LEFT JOIN cards c USING (run_date)""")

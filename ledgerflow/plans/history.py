@@ -15,13 +15,7 @@ from ledgerflow.operators.scd2 import poll_snapshot_rows, scd2_from_changes
 from ledgerflow.plans.staging import STAGED_ACCOUNTS_SQL, sql_with, stage_account_changes
 from ledgerflow.operators.latest import latest_by_key
 from ledgerflow.operators.ordered import neighbour_values
-from ledgerflow.plans.state import (
-    LOG_ORDER,
-    CURRENT_TRANSACTIONS_CTES,
-    current_transactions_from,
-    live_transactions,
-    store_table,
-)
+from ledgerflow.plans.state import LOG_ORDER, current_transactions_from, live_transactions, store_table
 from ledgerflow.schemas import ACCOUNT_HISTORY_COLUMNS, CURRENT_ACCOUNT_COLUMNS
 from ledgerflow.session import new_work_dir, path_exists
 from ledgerflow.sources.tables import read_cdc_events
@@ -271,74 +265,6 @@ def transactions_on_inactive_accounts_job(spark: SparkSession, data_dir: str) ->
 
 # Reference SQL (DuckDB) ----------------------------------------------------
 
-ACCOUNT_HISTORY_CTES = [
-    ("staged_accounts", STAGED_ACCOUNTS_SQL),
-    ("account_changes_once", """
-SELECT * FROM (
-  SELECT *, row_number() OVER (PARTITION BY account_id, cdc_lsn
-    ORDER BY file_name DESC NULLS LAST, file_row_number DESC NULLS LAST) AS rn
-  FROM staged_accounts) WHERE rn = 1"""),
-    ("account_history", """
-SELECT md5(account_id::VARCHAR || '|' || cdc_lsn::VARCHAR) AS account_version_key,
-       account_id, customer_name, email, country, tier, status, created_at,
-       cdc_source_ts AS valid_from, valid_to, valid_to IS NULL AS is_current, cdc_lsn
-FROM (SELECT *, lead(cdc_source_ts) OVER (PARTITION BY account_id ORDER BY cdc_lsn ASC NULLS LAST) AS valid_to
-      FROM account_changes_once)
-WHERE NOT is_deleted"""),
-]
-
-ACCOUNT_HISTORY_FROM_LOG_SQL = sql_with(ACCOUNT_HISTORY_CTES, "SELECT * FROM account_history")
-
-ACCOUNTS_AS_OF_SQL = sql_with(ACCOUNT_HISTORY_CTES, """
-SELECT account_id, account_version_key, customer_name, email, country, tier, status, valid_from, valid_to
-FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY cdc_lsn DESC NULLS LAST) AS rn
-      FROM account_history
-      WHERE valid_from <= TIMESTAMP '2026-02-10 00:00:00'
-        AND (valid_to IS NULL OR TIMESTAMP '2026-02-10 00:00:00' < valid_to))
-WHERE rn = 1""")
-
-ACCOUNT_FIELD_CHANGES_SQL = sql_with(ACCOUNT_HISTORY_CTES + [
-    ("ordered", """
-SELECT account_id, valid_from, customer_name, email, country, tier, status,
-       row_number() OVER w AS pos,
-       lag(customer_name) OVER w AS p_customer_name, lag(email) OVER w AS p_email,
-       lag(country) OVER w AS p_country, lag(tier) OVER w AS p_tier, lag(status) OVER w AS p_status
-FROM account_history
-WINDOW w AS (PARTITION BY account_id ORDER BY cdc_lsn ASC NULLS LAST)"""),
-    ("labelled", """
-SELECT account_id, valid_from::DATE AS change_date, f AS field_name FROM (
-  SELECT account_id, valid_from, unnest(CASE WHEN len(fs) = 0 THEN ['none'] ELSE fs END) AS f FROM (
-    SELECT account_id, valid_from, list_filter([
-      CASE WHEN customer_name IS DISTINCT FROM p_customer_name THEN 'customer_name' END,
-      CASE WHEN email IS DISTINCT FROM p_email THEN 'email' END,
-      CASE WHEN country IS DISTINCT FROM p_country THEN 'country' END,
-      CASE WHEN tier IS DISTINCT FROM p_tier THEN 'tier' END,
-      CASE WHEN status IS DISTINCT FROM p_status THEN 'status' END], lambda x: x IS NOT NULL) AS fs
-    FROM ordered WHERE pos > 1))"""),
-], """
-SELECT change_date, field_name, count(*)::BIGINT AS changes, count(DISTINCT account_id)::BIGINT AS accounts
-FROM labelled GROUP BY change_date, field_name""")
-
-TRANSACTIONS_WITH_ACCOUNT_VERSION_CTES = ACCOUNT_HISTORY_CTES + CURRENT_TRANSACTIONS_CTES + [
-    ("enriched", """
-SELECT transaction_id, account_id, created_at, amount, currency, status,
-       account_version_key, tier, account_status FROM (
-  SELECT t.transaction_id, t.account_id, t.created_at, t.amount, t.currency, t.status,
-         h.account_version_key, h.tier, h.status AS account_status,
-         row_number() OVER (PARTITION BY t.transaction_id ORDER BY h.cdc_lsn DESC NULLS LAST) AS rn
-  FROM current_transactions t
-  LEFT JOIN account_history h
-    ON h.account_id = t.account_id AND h.valid_from <= t.created_at
-   AND (h.valid_to IS NULL OR t.created_at < h.valid_to)
-  WHERE NOT t.is_deleted)
-WHERE rn = 1"""),
-]
-TRANSACTIONS_WITH_ACCOUNT_VERSION_SQL = sql_with(
-    TRANSACTIONS_WITH_ACCOUNT_VERSION_CTES, "SELECT * FROM enriched")
-TRANSACTIONS_ON_INACTIVE_ACCOUNTS_SQL = sql_with(TRANSACTIONS_WITH_ACCOUNT_VERSION_CTES, """
-SELECT transaction_id, account_id, created_at, amount, currency, status, account_status, account_version_key
-FROM enriched WHERE account_status IN ('frozen', 'closed')""")
-
 
 def sql_polling_history(first_run: str = "2026-02-01 06:00:00", runs: int = 15,
                         source: str = "staged_accounts") -> list[tuple[str, str]]:
@@ -390,9 +316,3 @@ FROM opens o LEFT JOIN ends e
 
 ACCOUNT_HISTORY_BY_POLLING_SQL = sql_with(
     [("staged_accounts", STAGED_ACCOUNTS_SQL), *sql_polling_history()], "SELECT * FROM polling_history")
-
-POLLING_MISSED_VERSIONS_SQL = sql_with(
-    [*ACCOUNT_HISTORY_CTES, *sql_polling_history()], """
-SELECT account_version_key, account_id, cdc_lsn, tier, status, valid_from, valid_to
-FROM account_history h
-WHERE NOT EXISTS (SELECT 1 FROM polling_history p WHERE p.account_id = h.account_id AND p.cdc_lsn = h.cdc_lsn)""")

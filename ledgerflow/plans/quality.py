@@ -23,15 +23,8 @@ from ledgerflow.operators.checks import (
     null_counts,
     rejected_values,
 )
-from ledgerflow.plans.history import ACCOUNT_HISTORY_CTES, account_history_from_log
-from ledgerflow.plans.reconciliation import (
-    DEFAULT_AS_OF,
-    DEFAULT_LAG_DAYS,
-    RECONCILIATION_CTES,
-    SCORECARD_CTES,
-    daily_scorecard,
-    reconcile,
-)
+from ledgerflow.plans.history import account_history_from_log
+from ledgerflow.plans.reconciliation import RUN_DATE, DEFAULT_LAG_DAYS, daily_scorecard, reconcile
 from ledgerflow.plans.staging import (
     STAGED_SETTLEMENTS_SQL,
     stage_account_changes,
@@ -39,12 +32,7 @@ from ledgerflow.plans.staging import (
     stage_transaction_changes,
     sql_with,
 )
-from ledgerflow.plans.state import (
-    CURRENT_ACCOUNTS_CTES,
-    current_accounts,
-    current_transactions,
-    live_transactions,
-)
+from ledgerflow.plans.state import current_accounts, current_transactions, live_transactions
 from ledgerflow.schemas import (
     ACCOUNT_STATUSES,
     ACCOUNT_TIERS,
@@ -61,11 +49,10 @@ class Models:
     """The models of one build over the raw tables, as lazy plans.
 
     Each property is built once per instance, so checks that share a
-    model share its plan.  ``persist=True`` caches the models that several
-    checks read (the daily run does this)."""
+    model share its plan."""
 
     def __init__(self, raw_changes: DataFrame, raw_settlements: DataFrame,
-                 as_of: dt.date = DEFAULT_AS_OF, lag_days: int = DEFAULT_LAG_DAYS):
+                 as_of: dt.date = RUN_DATE, lag_days: int = DEFAULT_LAG_DAYS):
         self.raw_changes = raw_changes
         self.raw_settlements = raw_settlements
         self.as_of = as_of
@@ -314,13 +301,6 @@ def processor_fee_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) ----------------------------------------------------
 
-_MODEL_CTES = [
-    ("staged_accounts", ACCOUNT_HISTORY_CTES[0][1]),
-    *ACCOUNT_HISTORY_CTES,
-    *CURRENT_ACCOUNTS_CTES,
-    *SCORECARD_CTES,
-]
-
 
 def _sql_union(selects: list[str]) -> str:
     return "\nUNION ALL\n".join(selects)
@@ -336,61 +316,6 @@ _MODEL_SOURCES = {
     "daily_reconciliation_scorecard": "scorecard",
 }
 
-NOT_NULL_VIOLATIONS_SQL = sql_with(_MODEL_CTES, _sql_union([
-    f"SELECT '{m}' AS model, '{c}' AS column_name, (count(*) FILTER (WHERE {c} IS NULL))::BIGINT AS null_rows, "
-    f"count(*) FILTER (WHERE {c} IS NULL) = 0 AS passed FROM {_MODEL_SOURCES[m]}"
-    for m, c in NOT_NULL_TESTS
-]))
-
-UNIQUE_KEY_VIOLATIONS_SQL = sql_with(_MODEL_CTES, _sql_union([
-    f"SELECT '{m}' AS model, '{c}' AS column_name, {c}::VARCHAR AS value, count(*)::BIGINT AS occurrences "
-    f"FROM {_MODEL_SOURCES[m]} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1"
-    for m, c in UNIQUE_TESTS
-]))
-
-ACCEPTED_VALUE_VIOLATIONS_SQL = sql_with(_MODEL_CTES, _sql_union([
-    f"SELECT '{m}' AS model, '{c}' AS column_name, {c}::VARCHAR AS value, count(*)::BIGINT AS occurrences "
-    f"FROM {_MODEL_SOURCES[m]} WHERE {c} IS NOT NULL AND {c} NOT IN ({', '.join(repr(v) for v in vals)}) GROUP BY {c}"
-    for m, c, vals in ACCEPTED_VALUE_TESTS
-]))
-
-UNKNOWN_ACCOUNT_REFERENCES_SQL = sql_with(_MODEL_CTES, """
-SELECT transaction_id, account_id FROM current_transactions t
-WHERE account_id IS NOT NULL
-  AND NOT EXISTS (SELECT 1 FROM account_history h WHERE h.account_id = t.account_id)""")
-
-MULTIPLE_CURRENT_VERSIONS_SQL = sql_with(_MODEL_CTES, """
-SELECT account_id, count(*)::BIGINT AS current_versions FROM account_history
-WHERE is_current GROUP BY account_id HAVING count(*) > 1""")
-
-LEDGER_VALUE_CONSERVATION_SQL = sql_with(_MODEL_CTES, """
-SELECT * FROM (
-  SELECT (SELECT coalesce(sum(amount), 0) FROM current_transactions
-          WHERE NOT is_deleted AND status IN ('succeeded', 'refunded'))::DECIMAL(22,2) AS ledger_total,
-         (SELECT coalesce(sum(ledger_amount), 0) FROM reconciliation
-          WHERE ledger_status IN ('succeeded', 'refunded'))::DECIMAL(22,2) AS recon_total)
-WHERE ledger_total <> recon_total""")
-
-SOURCE_CONSTRAINT_VIOLATIONS_SQL = sql_with(_MODEL_CTES + [
-    ("live_txn", "SELECT * FROM current_transactions WHERE NOT is_deleted"),
-    ("broken", _sql_union(
-        [f"SELECT 'accounts' AS table_name, 'not_null:{c}' AS rule, account_id::VARCHAR AS key_value "
-         f"FROM current_accounts WHERE {c} IS NULL"
-         for c in ["account_id", "customer_name", "email", "country", "tier", "status", "created_at", "updated_at"]]
-        + ["SELECT 'accounts', 'accepted:tier', account_id::VARCHAR FROM current_accounts "
-           "WHERE tier NOT IN ('standard', 'plus', 'business')",
-           "SELECT 'accounts', 'accepted:status', account_id::VARCHAR FROM current_accounts "
-           "WHERE status NOT IN ('active', 'frozen', 'closed')"]
-        + [f"SELECT 'transactions', 'not_null:{c}', transaction_id::VARCHAR FROM live_txn WHERE {c} IS NULL"
-           for c in ["transaction_id", "account_id", "amount", "currency", "status",
-                     "merchant_category", "created_at", "updated_at"]]
-        + ["SELECT 'transactions', 'accepted:status', transaction_id FROM live_txn "
-           "WHERE status NOT IN ('pending', 'succeeded', 'failed', 'refunded')",
-           "SELECT 'transactions', 'positive:amount', transaction_id FROM live_txn WHERE amount <= 0",
-           "SELECT 'transactions', 'exists:account_id', transaction_id FROM live_txn t "
-           "WHERE account_id IS NOT NULL AND NOT EXISTS "
-           "(SELECT 1 FROM current_accounts a WHERE a.account_id = t.account_id)"])),
-], "SELECT DISTINCT table_name, rule, key_value FROM broken")
 
 PROCESSOR_FEE_AUDIT_SQL = sql_with([("staged_settlements", STAGED_SETTLEMENTS_SQL)], """
 SELECT * , (fee - expected_fee)::DECIMAL(13,2) AS difference FROM (
@@ -403,15 +328,3 @@ _CONTRACT_VALUES = ", ".join(
     f"({i + 1}, '{f.name}', '{type_name(f.dataType)}')"
     for i, f in enumerate(RECONCILIATION_CONTRACT.fields)
 )
-RECONCILIATION_CONTRACT_CHECK_SQL = sql_with(RECONCILIATION_CTES + [
-    ("expected", f"SELECT * FROM (VALUES {_CONTRACT_VALUES}) AS v(position, column_name, expected_type)"),
-    ("nulls", "UNPIVOT (SELECT " + ", ".join(
-        f"count(*) FILTER (WHERE {f.name} IS NULL)::BIGINT AS {f.name}"
-        for f in RECONCILIATION_CONTRACT.fields) + " FROM reconciliation) ON COLUMNS(*) "
-        "INTO NAME column_name VALUE null_rows"),
-], """
-SELECT e.position::INT AS position, e.column_name, e.expected_type, e.expected_type AS actual_type,
-       n.null_rows,
-       CASE WHEN e.column_name IN ('transaction_id', 'business_date', 'break_type')
-            THEN n.null_rows = 0 ELSE true END AS passed
-FROM expected e JOIN nulls n USING (column_name)""")

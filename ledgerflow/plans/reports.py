@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.plans.quality import Models
-from ledgerflow.plans.reconciliation import RECONCILIATION_CTES
 from ledgerflow.plans.staging import STAGED_SETTLEMENTS_SQL, STAGED_TRANSACTIONS_SQL, sql_with
 from ledgerflow.plans.state import CURRENT_ACCOUNTS_CTES, CURRENT_TRANSACTIONS_CTES, current_transactions, live_transactions
 from ledgerflow.schemas import ORPHAN_SETTLEMENT
@@ -284,15 +283,6 @@ SELECT coalesce(a.account_id, p.account_id) AS account_id, a.tier, a.status,
        p.first_created_at, p.last_created_at
 FROM current_accounts a FULL OUTER JOIN per_account p ON a.account_id = p.account_id""")
 
-ORPHAN_SETTLEMENT_CAUSES_SQL = sql_with(RECONCILIATION_CTES, """
-SELECT r.transaction_id, r.settlement_count, r.settled_amount, r.batch_date,
-  CASE WHEN r.transaction_id IS NULL THEN 'null_id'
-       WHEN t.transaction_id IS NULL THEN 'unknown_id'
-       WHEN t.is_deleted THEN 'deleted_in_ledger'
-       WHEN t.status = 'pending' THEN 'pending_in_ledger'
-       WHEN t.status IS NULL THEN 'no_status_in_ledger' END AS cause
-FROM reconciliation r LEFT JOIN current_transactions t ON r.transaction_id = t.transaction_id
-WHERE r.break_type = 'ORPHAN_SETTLEMENT'""")
 
 HARD_DELETED_TRANSACTIONS_SQL = sql_with([
     ("staged_transactions", STAGED_TRANSACTIONS_SQL),
@@ -339,23 +329,3 @@ FROM current_transactions l JOIN staged_settlements s ON s.transaction_id = l.tr
 WHERE NOT l.is_deleted AND l.status <> 'pending'
 GROUP BY l.transaction_id, l.currency, l.amount
 HAVING count(*) FILTER (WHERE s.currency IS NOT NULL AND s.currency <> l.currency) > 0""")
-
-TOP_ACCOUNTS_AT_RISK_SQL = sql_with(RECONCILIATION_CTES, """
-SELECT (row_number() OVER (ORDER BY amount_at_risk DESC, account_id ASC))::INT AS rank,
-       account_id, breaks, amount_at_risk
-FROM (SELECT account_id, count(*)::BIGINT AS breaks, sum(amount_at_risk)::DECIMAL(22,2) AS amount_at_risk
-      FROM reconciliation WHERE is_break AND account_id IS NOT NULL GROUP BY account_id)
-ORDER BY amount_at_risk DESC, account_id ASC LIMIT 20""")
-
-BREAKS_BY_MERCHANT_CATEGORY_SQL = sql_with(RECONCILIATION_CTES, """
-SELECT r.business_date,
-       CASE WHEN r.break_type <> 'ORPHAN_SETTLEMENT' THEN t.merchant_category END AS merchant_category,
-       count(*)::BIGINT AS transactions, (count(*) FILTER (WHERE r.is_break))::BIGINT AS breaks,
-       sum(r.amount_at_risk)::DECIMAL(22,2) AS amount_at_risk
-FROM reconciliation r LEFT JOIN current_transactions t ON r.transaction_id = t.transaction_id
-GROUP BY ALL""")
-
-DAILY_EXPOSURE_BY_CURRENCY_SQL = sql_with(RECONCILIATION_CTES, """
-SELECT business_date, currency, count(*)::BIGINT AS rows, (count(*) FILTER (WHERE is_break))::BIGINT AS breaks,
-       coalesce(sum(amount_at_risk) FILTER (WHERE is_break), 0)::DECIMAL(22,2) AS amount_at_risk
-FROM reconciliation GROUP BY business_date, currency""")

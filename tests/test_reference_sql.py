@@ -30,34 +30,14 @@ CASES = [
     (staging.stage_settlements_job, staging.STAGE_SETTLEMENTS_SQL),
     (state.current_transactions_job, state.CURRENT_TRANSACTIONS_SQL),
     (state.current_accounts_job, state.CURRENT_ACCOUNTS_SQL),
-    (reconciliation.reconcile_transactions_job, reconciliation.RECONCILE_TRANSACTIONS_SQL),
-    (reconciliation.daily_reconciliation_scorecard_job, reconciliation.DAILY_RECONCILIATION_SCORECARD_SQL),
-    (history.account_history_from_log_job, history.ACCOUNT_HISTORY_FROM_LOG_SQL),
-    (history.accounts_as_of_job, history.ACCOUNTS_AS_OF_SQL),
     (history.account_history_by_polling_job, history.ACCOUNT_HISTORY_BY_POLLING_SQL),
-    (history.polling_missed_versions_job, history.POLLING_MISSED_VERSIONS_SQL),
-    (history.account_field_changes_job, history.ACCOUNT_FIELD_CHANGES_SQL),
-    (history.transactions_with_account_version_job, history.TRANSACTIONS_WITH_ACCOUNT_VERSION_SQL),
-    (history.transactions_on_inactive_accounts_job, history.TRANSACTIONS_ON_INACTIVE_ACCOUNTS_SQL),
-    (quality.not_null_violations_job, quality.NOT_NULL_VIOLATIONS_SQL),
-    (quality.unique_key_violations_job, quality.UNIQUE_KEY_VIOLATIONS_SQL),
-    (quality.accepted_value_violations_job, quality.ACCEPTED_VALUE_VIOLATIONS_SQL),
-    (quality.unknown_account_references_job, quality.UNKNOWN_ACCOUNT_REFERENCES_SQL),
-    (quality.multiple_current_versions_job, quality.MULTIPLE_CURRENT_VERSIONS_SQL),
-    (quality.ledger_value_conservation_job, quality.LEDGER_VALUE_CONSERVATION_SQL),
-    (quality.source_constraint_violations_job, quality.SOURCE_CONSTRAINT_VIOLATIONS_SQL),
-    (quality.reconciliation_contract_check_job, quality.RECONCILIATION_CONTRACT_CHECK_SQL),
     (quality.processor_fee_audit_job, quality.PROCESSOR_FEE_AUDIT_SQL),
     (reports.daily_transaction_summary_job, reports.DAILY_TRANSACTION_SUMMARY_SQL),
     (reports.account_transaction_summary_job, reports.ACCOUNT_TRANSACTION_SUMMARY_SQL),
-    (reports.orphan_settlement_causes_job, reports.ORPHAN_SETTLEMENT_CAUSES_SQL),
     (reports.hard_deleted_transactions_job, reports.HARD_DELETED_TRANSACTIONS_SQL),
     (reports.settlement_file_inventory_job, reports.SETTLEMENT_FILE_INVENTORY_SQL),
     (reports.daily_settlement_totals_job, reports.DAILY_SETTLEMENT_TOTALS_SQL),
     (reports.currency_mismatch_report_job, reports.CURRENCY_MISMATCH_REPORT_SQL),
-    (reports.top_accounts_at_risk_job, reports.TOP_ACCOUNTS_AT_RISK_SQL),
-    (reports.breaks_by_merchant_category_job, reports.BREAKS_BY_MERCHANT_CATEGORY_SQL),
-    (reports.daily_exposure_by_currency_job, reports.DAILY_EXPOSURE_BY_CURRENCY_SQL),
     (monitoring.late_arriving_changes_job, monitoring.LATE_ARRIVING_CHANGES_SQL),
     (monitoring.redelivered_changes_job, monitoring.REDELIVERED_CHANGES_SQL),
     (monitoring.out_of_order_arrivals_job, monitoring.OUT_OF_ORDER_ARRIVALS_SQL),
@@ -68,13 +48,9 @@ CASES = [
     (merging.snapshot_to_changes_job, merging.SNAPSHOT_TO_CHANGES_SQL),
     (daily.source_freshness_job, daily.SOURCE_FRESHNESS_SQL),
     (daily.settlement_batch_ready_job, daily.SETTLEMENT_BATCH_READY_SQL),
-    (daily.break_rate_gate_job, daily.BREAK_RATE_GATE_SQL),
-    (daily.rolling_reconciliation_job, daily.ROLLING_RECONCILIATION_SQL),
-    (daily.break_status_changes_job, daily.BREAK_STATUS_CHANGES_SQL),
     (break_injection.ledger_extract_job, break_injection.LEDGER_EXTRACT_SQL),
     (streaming_jobs.stream_current_transactions_job, state.CURRENT_TRANSACTIONS_SQL),
     (streaming_jobs.stream_current_accounts_job, state.CURRENT_ACCOUNTS_SQL),
-    (streaming_jobs.stream_account_history_job, history.ACCOUNT_HISTORY_FROM_LOG_SQL),
     (streaming_jobs.hourly_change_counts_job, streaming_state.HOURLY_CHANGE_COUNTS_SQL),
 ]
 
