@@ -165,8 +165,8 @@ def similar_sets(sets: list[np.ndarray], sides: list[int], percent: int) -> list
     Sets are indexed from small to large.  A set similar to the current one,
     of n elements, holds at least ``percent`` of them.  Sets that are already
     connected to the current one are taken out of its lists, so a large group
-    of near copies costs each of its sets one comparison: with the set that was
-    last added to most of the lists.  Sets of the same side (unless 0) need no
+    of near copies costs each of its sets one comparison: with the set that
+    stands in most of the lists.  Sets of the same side (unless 0) need no
     comparison."""
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
     sizes, side = np.array([len(sets[i]) for i in order]), np.array([sides[i] for i in order])
@@ -193,7 +193,7 @@ def similar_sets(sets: list[np.ndarray], sides: list[int], percent: int) -> list
             return False
 
         if len(lists) >= need:
-            connect([np.bincount([entries[-1] for entries in lists]).argmax()])
+            connect([np.bincount(np.concatenate(lists)).argmax()])
             # A similar set is missing from few lists, so it stands in one of the shortest.
             lists.sort(key=len)
             if (group[np.concatenate(lists[:len(lists) - need + 1])] != group[this]).any():
