@@ -16,7 +16,7 @@ import heapq
 from array import array
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import groupby
 from math import exp, log2, sqrt
@@ -36,7 +36,7 @@ from ledgerflow.llm.storage import stored
 #: rarer than a collision of 64-bit hashes.
 SURE = 28
 #: Weight of a probe against a heap step in the choice of the long lists.
-PROBE_COST = 0.0085
+PROBE_COST = 0.003
 SETS_SCHEMA = "doc_id long, n_shingles long, set_id long, keys array<long>, near array<long>"
 
 
@@ -139,35 +139,36 @@ def describe_sets(width: int, percent: int):
     return run
 
 
-def often_listed(lists: list[list[int]], need: int) -> Iterator[int]:
-    """Numbers that stand in at least ``need`` of the sorted lists.
+def often_listed(lists: list[Sequence[int]], needs: list[int], least: int) -> Iterator[int]:
+    """Numbers that stand in at least ``needs[number]`` of the sorted lists;
+    ``least`` is the smallest of these needs.
 
     All but the longest lists are merged.  What is too rare there cannot reach
-    ``need``; the rest is looked up in the long lists, from the shortest on."""
+    its need; the rest is looked up in the long lists, from the shortest on."""
     lists = sorted(lists, key=len)
-    n_long = min(need - 1, int(need / (PROBE_COST * log2(len(lists[-1]) + 1) + 1)))
+    n_long = min(least - 1, int(least / (PROBE_COST * log2(len(lists[-1]) + 1) + 1)))
     short, long = lists[:len(lists) - n_long], lists[len(lists) - n_long:]
     for number, run in groupby(heapq.merge(*short)):
-        count, left = sum(1 for _ in run), n_long
+        missing, left = needs[number] - len(list(run)), n_long
         for entries in long:
-            if not need - left <= count < need:
+            if not 0 < missing <= left:
                 break
             at = bisect_left(entries, number)
-            count += at < len(entries) and entries[at] == number
+            missing -= at < len(entries) and entries[at] == number
             left -= 1
-        if count >= need:
+        if missing <= 0:
             yield number
 
 
 def similar_sets(sets: list[np.ndarray], sides: list[int], percent: int) -> list[tuple[int, int]]:
     """Links that connect all similar sets of a block, as positions.
 
-    Sets are indexed from small to large.  A set similar to the current one,
-    of n elements, holds at least ``percent`` of them.  Sets that are already
-    connected to the current one are taken out of its lists, so a large group
-    of near copies costs each of its sets one comparison: with the set that
-    stands in most of the lists.  Sets of the same side (unless 0) need no
-    comparison."""
+    Sets are indexed from small to large.  Two sets are similar when they have
+    ``percent`` / (100 + ``percent``) of the sum of their sizes in common.  Sets
+    that are already connected to the current one are taken out of its lists, so
+    a large group of near copies costs each of its sets one comparison: with the
+    set that stands in most of the lists.  Sets of the same side (unless 0) need
+    no comparison."""
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
     sizes, side = np.array([len(sets[i]) for i in order]), np.array([sides[i] for i in order])
     values, counts = np.unique(np.concatenate(sets), return_counts=True)
@@ -177,33 +178,39 @@ def similar_sets(sets: list[np.ndarray], sides: list[int], percent: int) -> list
 
     for this, position in enumerate(order):
         size = len(sets[position])
-        need = -(-percent * size // 100)
-        first = np.searchsorted(sizes, need)
+        least = -(-percent * size // 100)
+        first = np.searchsorted(sizes, least)
         tokens = np.intersect1d(sets[position], shared, assume_unique=True).tolist()
         lists = [np.frombuffer(index[token], np.int32) for token in tokens if token in index]
 
-        def connect(others: Iterable[int]) -> bool:
-            """Link the current set to the first similar one."""
-            for other in others:
-                common = len(np.intersect1d(sets[position], sets[order[other]], assume_unique=True))
-                if 100 * common >= percent * (size + sizes[other] - common):
-                    links.append((position, order[other]))
-                    group[group == group[other]] = group[this]
-                    return True
-            return False
-
-        if len(lists) >= need:
-            connect([np.bincount(np.concatenate(lists)).argmax()])
+        def connect(other: int) -> None:
+            links.append((position, order[other]))
+            group[group == group[other]] = group[this]
+
+        if len(lists) >= least:
+            needs = -(-percent * (size + sizes[:this]) // (100 + percent))
+            common = np.bincount(np.concatenate(lists))
+            closest = common.argmax()
+            if common[closest] >= needs[closest]:
+                connect(closest)
             # A similar set is missing from few lists, so it stands in one of the shortest.
             lists.sort(key=len)
-            if (group[np.concatenate(lists[:len(lists) - need + 1])] != group[this]).any():
+            if (group[np.concatenate(lists[:len(lists) - least + 1])] != group[this]).any():
                 entries, token_no = np.concatenate(lists), np.repeat(np.arange(len(lists)), list(map(len, lists)))
                 fits = (entries >= first) & ((side[entries] != side[this]) | (side[this] == 0))
+                needed = needs.tolist()
                 while True:
                     fits &= group[entries] != group[this]
+                    if not fits.any():
+                        break
+                    fewest = int(needs[entries[fits].min()])
                     rest = np.split(entries[fits], np.flatnonzero(np.diff(token_no[fits])) + 1)
-                    if len(rest) < need or not len(rest[0]) or not connect(often_listed([r.tolist() for r in rest], need)):
+                    other = None
+                    if len(rest) >= fewest:
+                        other = next(often_listed([r.data for r in rest], needed, fewest), None)
+                    if other is None:
                         break
+                    connect(other)
         del lists  # arrays cannot grow while in use
         for token in tokens:
             index[token].append(this)

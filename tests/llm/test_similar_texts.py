@@ -95,3 +95,26 @@ def test_block_search_links_sets_across_sides():
     sets = [shingle_set(text, 1, WordCodes()) for text in ("a b c d e", "a b c d e f", "x y z")]
     for sides in ([0, 0, 0], [1, 2, 2]):
         assert similar_sets(sets, sides, 80) == [(1, 0)]
+
+
+def test_block_search_connects_what_all_pairs_connect():
+    """Variants of a few sets, many of them close to the limit on either side."""
+    random = np.random.default_rng(4)
+    bases = random.choice(1 << 40, (3, 60), replace=False).astype(np.uint64)
+    sets = []
+    for _ in range(250):
+        own = bases[random.integers(3)].copy()
+        changed = random.integers(0, 12)
+        own[random.permutation(60)[:changed]] = random.integers(1 << 40, 1 << 41, changed) // 7 * 7
+        sets.append(np.unique(own[:random.integers(50, 61)]))
+
+    def components(links):
+        group = list(range(len(sets)))
+        for a, b in links:
+            group = [group[a] if g == group[b] else g for g in group]
+        return {frozenset(i for i, g in enumerate(group) if g == name) for name in group}
+
+    for percent in (80, 90):
+        pairs = [(a, b) for a in range(len(sets)) for b in range(a)
+                 if 100 * len(np.intersect1d(sets[a], sets[b])) >= percent * len(np.union1d(sets[a], sets[b]))]
+        assert components(similar_sets(sets, [0] * len(sets), percent)) == components(pairs)
