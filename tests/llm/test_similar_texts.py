@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from ledgerflow.llm.jaccard_join import part_keys, similar_sets, similar_texts
