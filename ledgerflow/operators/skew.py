@@ -35,9 +35,9 @@ def split_threshold(df: DataFrame) -> int:
 
 def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = 1000,
              min_input_bytes: int | None = None) -> DataFrame:
-    """Keys with at least ``min_rows`` rows, at most the ``max_keys``
-    largest.  The result is bounded by ``max_keys`` rows, so it is safe to
-    broadcast; keys beyond the bound stay correct, only unsplit.
+    """Keys with at least ``min_rows`` rows that hold at least one in
+    ``max_keys`` of all rows.  There cannot be more than ``max_keys`` of
+    them, so the result is safe to broadcast and leaves out no such key.
 
     When the whole input is estimated below ``min_input_bytes`` (by
     default one task's read split) no key can overload a task, and the
@@ -49,12 +49,10 @@ def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = 1000,
         # local relation, so no job scans the input for it.
         return df.select(key, F.lit(True).alias("_hot")).where(F.lit(False))
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return (
-        counts.where(F.col("_rows") >= min_rows)
-        .orderBy(F.col("_rows").desc(), F.col(key))
-        .limit(max_keys)
-        .select(key, F.lit(True).alias("_hot"))
-    )
+    all_rows = counts.select(F.sum("_rows")).scalar()
+    return counts.where(
+        (F.col("_rows") >= min_rows) & (F.col("_rows") * max_keys >= all_rows)
+    ).select(key, F.lit(True).alias("_hot"))
 
 
 def salt_join_sides(

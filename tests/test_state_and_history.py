@@ -229,3 +229,12 @@ def test_small_inputs_skip_hot_key_detection(spark, sf_small):
     changes = stage_account_changes(read_cdc_events(spark, sf_small))
     assert hot_keys(changes, "account_id", 1).count() == 0
     assert hot_keys(changes, "account_id", 1, min_input_bytes=0).count() > 0
+
+
+def test_hot_keys_hold_their_share_of_all_rows(spark):
+    from ledgerflow.operators.skew import hot_keys
+
+    rows = spark.createDataFrame([(k,) for k in [1] * 6 + [2] * 3 + [3] + [None] * 5], "k int")
+    assert {r.k for r in hot_keys(rows, "k", 2, max_keys=5, min_input_bytes=0).collect()} == {1, 2}
+    assert {r.k for r in hot_keys(rows, "k", 2, max_keys=3, min_input_bytes=0).collect()} == {1}
+    assert {r.k for r in hot_keys(rows, "k", 4, max_keys=5, min_input_bytes=0).collect()} == {1}
