@@ -72,12 +72,15 @@ class LanguageFilters:
 def fit_language_filters(labelled: DataFrame, docs_per_language: int = 2000, triples_per_language: int = 500) -> LanguageFilters:
     """Learn filters from ``text`` and ``lang``, nulls left out.
 
-    About ``docs_per_language`` documents of each language are read, chosen by
-    a hash; the triples found in most of them make the language's filter."""
-    labelled = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    share = labelled.groupBy("lang").agg((docs_per_language / F.count("*")).alias("share"))
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 32)) / float(1 << 32)
-    chosen = labelled.join(F.broadcast(share), "lang")  # a row per language, each a bit of the filters.where(place < F.col("share")).select("lang", "text")
+    About ``docs_per_language`` different texts of each language are read,
+    chosen by a hash; the triples found in most of them make the language's
+    filter.  Copies count once, however many there are."""
+    labelled = labelled.select("lang", "text").where("text IS NOT NULL AND lang IS NOT NULL")
+    text_hash = F.xxhash64("text")
+    # One row per language, as many as a filter slot has bits.
+    share = labelled.groupBy("lang").agg((docs_per_language / F.approx_count_distinct(text_hash)).alias("share"))
+    place = F.pmod(text_hash, F.lit(1 << 32)) / float(1 << 32)
+    chosen = labelled.join(F.broadcast(share), "lang").where(place < F.col("share")).select("lang", "text").distinct()
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

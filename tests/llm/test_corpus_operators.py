@@ -149,6 +149,16 @@ def test_texts_without_letters_or_labels(spark):
         assert all(0 <= row.l.score <= 1 for row in found)
 
 
+def test_copies_do_not_sway_a_language_and_the_sample_is_bounded(spark):
+    once = [(f"the cat saw word{chr(97 + i % 26)}{chr(97 + i // 26)}", "en") for i in range(600)]
+    single, copied = (fit_language_filters(spark.createDataFrame(once + [("zig zag zug", "en")] * n, "text string, lang string"),
+                                           triples_per_language=20) for n in (1, 900))
+    assert (single.slots == copied.slots).all()
+    few = fit_language_filters(spark.createDataFrame(once, "text string, lang string"), 50, 10_000)
+    every = fit_language_filters(spark.createDataFrame(once, "text string, lang string"), 2000, 10_000)
+    assert 0 < (few.slots > 0).sum() < (every.slots > 0).sum()
+
+
 # Web archives
 
 def test_pages_are_read_back_from_archives(spark):
