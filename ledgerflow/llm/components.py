@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.storage import stored
 
 
+#: Tasks that share the links of one node.
+SPREAD = 64
+
+
 def _lowest(links: DataFrame) -> DataFrame:
-    return links.join(links.groupBy("node").agg(F.min("root").alias("low")), "node")
+    """Add ``low``, the smallest root of the row's node.
+
+    The links of a node are dealt to ``SPREAD`` groups, of which each gives one
+    minimum, so the hub of a very large group is no single task's work."""
+    links = links.withColumn("_part", F.pmod(F.xxhash64("root"), F.lit(SPREAD)))
+    lows = links.groupBy("node", "_part").agg(F.min("root").alias("low"))
+    lows = lows.withColumn("low", F.min("low").over(Window.partitionBy("node")))
+    return links.join(lows, ["node", "_part"]).drop("_part")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

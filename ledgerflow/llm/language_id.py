@@ -115,4 +115,4 @@ def language_of(text: Column, filters: LanguageFilters) -> Column:
                 rows.append((filters.languages[best], hits[best] / max(hits.sum(), 1e-9), min(1.0, hits[best] / total)))
             yield pd.DataFrame(rows, columns=["lang", "score", "known"])
 
-    return predict(text)
+    return predict.asNondeterministic()(text)  # so that Spark never repeats it for a second use
