@@ -8,6 +8,9 @@ computes its neighbours locally; one small row per chunk (its first or
 last row, or its minimum) stitches the chunk boundaries together.  Keys
 that are not hot form a single chunk and need no stitching.
 
+The rows are stored once first: finding hot keys, their quantiles and the
+chunk edges all read that table, not the plan behind it.
+
 Rows with a null order sort last, as in ``asc_nulls_last``.
 """
 
@@ -19,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.skew import hot_keys
+from ledgerflow.session import store_table
 
 CHUNK = "_chunk"
 # Rows of a key from which it is split, and quantile chunks per split key.
@@ -64,6 +68,7 @@ def neighbour_values(df: DataFrame, key: str, order: str, values: Sequence[str],
     if direction not in ("next", "prev"):
         raise ValueError("direction is 'next' or 'prev'")
     prefix = f"{direction}_" if prefix is None else prefix
+    df = store_table(df.sparkSession, df, "ordered_rows")
     hot = hot_keys(df, key, min_rows) if hot is None else hot
     chunked = chunk_hot_keys(df, key, order, hot, chunks)
     w = Window.partitionBy(key, CHUNK).orderBy(F.col(order).asc_nulls_last())
@@ -102,6 +107,7 @@ def later_minimum(df: DataFrame, key: str, order: str, value: str, out: str,
                   chunks: int = CHUNKS) -> DataFrame:
     """Add ``out``: the least ``value`` among rows of the same key with a
     greater non-null ``order`` (null for a row with a null order)."""
+    df = store_table(df.sparkSession, df, "ordered_rows")
     hot = hot_keys(df, key, min_rows) if hot is None else hot
     chunked = chunk_hot_keys(df, key, order, hot, chunks)
     after = (Window.partitionBy(key, CHUNK).orderBy(F.col(order).asc_nulls_last())

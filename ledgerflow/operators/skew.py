@@ -16,38 +16,12 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Catalyst's size estimate of ``df`` (from file sizes and the plan),
-    without running a job; None when no estimate is available."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
-def split_threshold(df: DataFrame) -> int:
-    """Input size below which no key can overload a task: one task's read
-    split (``spark.sql.files.maxPartitionBytes``)."""
-    spark = df.sparkSession
-    raw = spark.conf.get("spark.sql.files.maxPartitionBytes", "128m")
-    return int(spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(str(raw)))
-
-
-def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = 1000,
-             min_input_bytes: int | None = None) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = 1000) -> DataFrame:
     """Keys with at least ``min_rows`` rows that hold at least one in
     ``max_keys`` of all rows.  There cannot be more than ``max_keys`` of
     them, so the result is safe to broadcast and leaves out no such key.
 
-    When the whole input is estimated below ``min_input_bytes`` (by
-    default one task's read split) no key can overload a task, and the
-    result is an empty local table that the optimizer prunes away."""
-    limit = split_threshold(df) if min_input_bytes is None else min_input_bytes
-    size = estimated_bytes(df)
-    if size is not None and size < limit:
-        # An always-false filter: the optimizer replaces it with an empty
-        # local relation, so no job scans the input for it.
-        return df.select(key, F.lit(True).alias("_hot")).where(F.lit(False))
+    ``df`` is read once to count; pass a stored table, not a long plan."""
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     all_rows = counts.select(F.sum("_rows")).scalar()
     return counts.where(
@@ -65,11 +39,12 @@ def salt_join_sides(
 ) -> tuple[DataFrame, DataFrame]:
     """Add ``_salt`` to both sides: rows of hot keys on the large side get
     a bucket from a hash of ``row_id``; rows of hot keys on the small side
-    are copied into every bucket.  Join on ``[key, "_salt"]``."""
+    are copied into every bucket.  Rows without a key match nothing and are
+    dealt to all buckets too.  Join on ``[key, "_salt"]``."""
     hot_b = F.broadcast(hot)
     big = large.join(hot_b, key, "left").select(
         *large.columns,
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(F.col(row_id)), F.lit(buckets)))
+        F.when(F.col("_hot") | F.col(key).isNull(), F.pmod(F.xxhash64(F.col(row_id)), F.lit(buckets)))
         .otherwise(F.lit(0)).cast("int").alias(SALT),
     )
     fan = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))

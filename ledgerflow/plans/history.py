@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import runs_after, utc_wallclock
 from ledgerflow.operators.asof import asof_join
-from ledgerflow.operators.skew import estimated_bytes, split_threshold
 from ledgerflow.operators.scd2 import poll_snapshot_rows, scd2_from_changes
 from ledgerflow.plans.staging import STAGED_ACCOUNTS_SQL, sql_with, stage_account_changes
 from ledgerflow.operators.latest import latest_by_key
 from ledgerflow.operators.ordered import neighbour_values
-from ledgerflow.plans.state import LOG_ORDER, current_transactions_from, live_transactions, store_table
+from ledgerflow.plans.state import LOG_ORDER, current_transactions_from, live_transactions
 from ledgerflow.schemas import ACCOUNT_HISTORY_COLUMNS, CURRENT_ACCOUNT_COLUMNS
-from ledgerflow.session import new_work_dir, path_exists
+from ledgerflow.session import new_work_dir, path_exists, store_table
 from ledgerflow.sources.tables import read_cdc_events
 
 # Daily polling runs of the account snapshot: 06:00 UTC each day.
@@ -248,13 +247,9 @@ def account_field_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def transactions_with_account_version_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live transactions with the account version in force at creation.
 
-    On an input large enough for hot-account detection to run, the current
-    transactions are stored once first, so the detection pass and the join
-    read the stored table instead of parsing the raw changes twice."""
-    txns = current_transactions_from(spark, data_dir)
-    size = estimated_bytes(txns)
-    if size is None or size >= split_threshold(txns):
-        txns = store_table(spark, txns, "current_transactions")
+    The current transactions are stored once first, so that the search for
+    hot accounts and the join do not parse the raw changes twice."""
+    txns = store_table(spark, current_transactions_from(spark, data_dir), "current_transactions")
     return transactions_with_account_version(txns, account_history_from(spark, data_dir))
 
 

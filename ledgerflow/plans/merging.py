@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from ledgerflow.functions import utc_date, utc_instant, utc_wallclock
 from ledgerflow.operators.merge import merge_changes
 from ledgerflow.plans.staging import STAGED_TRANSACTIONS_SQL, sql_with, stage_transaction_changes
-from ledgerflow.plans.state import CURRENT_TRANSACTIONS_CTES, current_transactions, live_transactions, sql_latest, store_table
+from ledgerflow.plans.state import CURRENT_TRANSACTIONS_CTES, current_transactions, live_transactions, sql_latest
+from ledgerflow.session import store_table
 from ledgerflow.schemas import TRANSACTION_FIELDS
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.tables import read_cdc_events

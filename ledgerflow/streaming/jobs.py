@@ -10,13 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.plans.state import current_transactions_from, store_table
-from ledgerflow.session import new_work_dir
-from ledgerflow.sources.tables import table_path
+from ledgerflow.plans.state import current_transactions_from
+from ledgerflow.session import new_work_dir, store_table
+from ledgerflow.sources.tables import read_table, table_path
 from ledgerflow.streaming import state as st
-from ledgerflow.streaming.landing import land_change_topics
+from ledgerflow.streaming.landing import land_change_topics, landed_records
 from ledgerflow.streaming.pipeline import topics_to_current_state
-from ledgerflow.sources.topics import change_documents
 
 
 def stream_current_transactions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +56,7 @@ def land_change_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "land_change_topics")
     records = st.table_stream(spark, table_path(data_dir, "topic_records"))
     land_change_topics(spark, records, f"{root}/landing", f"{root}/checkpoint")
-    return change_documents(spark.read.parquet(table_path(data_dir, "topic_records")))
+    return landed_records(spark, read_table(spark, data_dir, "topic_records"), f"{root}/landing")
 
 
 def stream_topics_to_current_state_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from ledgerflow.schemas import CHANGE_TOPIC_PATTERN
+from ledgerflow.sources.change_files import read_change_files
 from ledgerflow.sources.topics import change_documents
 
 MAX_RECORDS_PER_FILE = 1000
@@ -81,3 +83,21 @@ def land_change_topics(spark: SparkSession, records: DataFrame, root: str, check
     if available_now:
         q.awaitTermination()
 
+
+def landed_records(spark: SparkSession, records: DataFrame, root: str,
+                   pattern: str = CHANGE_TOPIC_PATTERN) -> DataFrame:
+    """The documents in the files below ``root``, each with the coordinates of
+    the broker record in ``records`` that it came from.
+
+    A record that was not landed has no row.  Equal documents of one hour are
+    paired with their records one to one."""
+    place = ["topic", "dt", "hr", "document"]
+    folders = F.split("file_name", "/")
+    files = read_change_files(spark, root).select(
+        folders[0].alias("topic"), F.substring(folders[1], 4, 10).alias("dt"), F.substring(folders[2], 4, 2).alias("hr"),
+        F.col("record").alias("document"), "file_name", "file_row_number")
+    same = Window.partitionBy(*place)
+    landed = files.select(*place, F.row_number().over(same.orderBy("file_name", "file_row_number")).alias("_copy"))
+    sent = change_documents(records, pattern)
+    numbered = sent.withColumn("_copy", F.row_number().over(same.orderBy("kafka_partition", "kafka_offset")))
+    return landed.join(numbered, [*place, "_copy"]).select(*sent.columns)

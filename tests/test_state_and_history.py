@@ -183,8 +183,7 @@ def test_salted_asof_join_equals_unsalted(spark, sf_small):
     plain = asof_join(txns, hist, "account_id", "transaction_id", "created_at",
                       ["account_version_key", "tier"], salt_min_rows=10 ** 12)
     salted = asof_join(txns, hist, "account_id", "transaction_id", "created_at",
-                       ["account_version_key", "tier"], salt_min_rows=10, salt_buckets=7,
-                       salt_min_input_bytes=0)
+                       ["account_version_key", "tier"], salt_min_rows=10, salt_buckets=7)
     assert "_salt" not in salted.columns
     assert sorted(map(str, spark_rows(plain))) == sorted(map(str, spark_rows(salted)))
     assert salted.count() == txns.count()
@@ -203,7 +202,7 @@ def test_chunked_windows_equal_plain_windows_on_real_changes(spark, sf_small):
     from tests.oracle import spark_rows
 
     changes = stage_account_changes(read_cdc_events(spark, sf_small))
-    hot = hot_keys(changes, "account_id", 2, min_input_bytes=0)
+    hot = hot_keys(changes, "account_id", 2)
     assert hot.count() > 0
     plain = scd2_from_changes(changes, "account_id", "cdc_lsn", "cdc_source_ts", ACCOUNT_VERSION_COLUMNS)
     chunked = scd2_from_changes(changes, "account_id", "cdc_lsn", "cdc_source_ts", ACCOUNT_VERSION_COLUMNS, hot=hot)
@@ -213,28 +212,37 @@ def test_chunked_windows_equal_plain_windows_on_real_changes(spark, sf_small):
     w = Window.partitionBy("account_id").orderBy(F.col("cdc_lsn").asc_nulls_last())
     expect = once.select("*", F.lag("first").over(w).alias("prev_first"))
     got = neighbour_values(once, "account_id", "cdc_lsn", ["first"], "prev",
-                           hot=hot_keys(once, "account_id", 2, min_input_bytes=0), chunks=3)
+                           hot=hot_keys(once, "account_id", 2), chunks=3)
     assert sorted(map(str, spark_rows(expect))) == sorted(map(str, spark_rows(got)))
     later = Window.partitionBy("account_id").orderBy(F.col("cdc_lsn").desc_nulls_last()).rowsBetween(
         Window.unboundedPreceding, -1)
     expect = once.select("*", F.when(F.col("cdc_lsn").isNotNull(), F.min("first").over(later)).alias("m"))
-    got = later_minimum(once, "account_id", "cdc_lsn", "first", "m", hot=hot_keys(once, "account_id", 2, min_input_bytes=0), chunks=3)
+    got = later_minimum(once, "account_id", "cdc_lsn", "first", "m", hot=hot_keys(once, "account_id", 2), chunks=3)
     assert sorted(map(str, spark_rows(expect))) == sorted(map(str, spark_rows(got)))
 
 
-def test_small_inputs_skip_hot_key_detection(spark, sf_small):
-    from ledgerflow.operators.skew import hot_keys
-    from ledgerflow.sources.tables import read_cdc_events
+def test_a_key_with_a_third_of_all_rows_is_split(spark):
+    """The same plan serves small and large inputs: a hot key is found and
+    split, and rows without a key are joined in several tasks."""
+    from ledgerflow.operators.ordered import CHUNK, chunk_hot_keys, neighbour_values
+    from ledgerflow.operators.skew import SALT, hot_keys, salt_join_sides
 
-    changes = stage_account_changes(read_cdc_events(spark, sf_small))
-    assert hot_keys(changes, "account_id", 1).count() == 0
-    assert hot_keys(changes, "account_id", 1, min_input_bytes=0).count() > 0
+    rows = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id")).alias("k"), F.col("id").alias("at"))
+    hot = hot_keys(rows, "k", 500)
+    assert [r.k for r in hot.collect()] == [7]
+    sizes = [r["count"] for r in chunk_hot_keys(rows, "k", "at", hot, 8).where("k = 7").groupBy(CHUNK).count().collect()]
+    assert len(sizes) == 8 and max(sizes) < 200
+    follows = {r.at: r.next_at for r in neighbour_values(rows, "k", "at", ["at"], min_rows=500, chunks=8).where("k = 7 AND at != 7").collect()}
+    assert all(follows[at] in (at + 3, 7) or at == 2997 for at in follows)
+    large, _ = salt_join_sides(rows, rows, "k", "at", hot, 8)
+    assert large.where("k IS NULL").select(SALT).distinct().count() == 8
 
 
 def test_hot_keys_hold_their_share_of_all_rows(spark):
     from ledgerflow.operators.skew import hot_keys
 
     rows = spark.createDataFrame([(k,) for k in [1] * 6 + [2] * 3 + [3] + [None] * 5], "k int")
-    assert {r.k for r in hot_keys(rows, "k", 2, max_keys=5, min_input_bytes=0).collect()} == {1, 2}
-    assert {r.k for r in hot_keys(rows, "k", 2, max_keys=3, min_input_bytes=0).collect()} == {1}
-    assert {r.k for r in hot_keys(rows, "k", 4, max_keys=5, min_input_bytes=0).collect()} == {1}
+    assert {r.k for r in hot_keys(rows, "k", 2, max_keys=5).collect()} == {1, 2}
+    assert {r.k for r in hot_keys(rows, "k", 2, max_keys=3).collect()} == {1}
+    assert {r.k for r in hot_keys(rows, "k", 4, max_keys=5).collect()} == {1}

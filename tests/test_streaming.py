@@ -4,6 +4,7 @@ replayed batches all end in the batch result."""
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
@@ -13,10 +14,11 @@ from ledgerflow.plans.staging import stage_account_changes, stage_transaction_ch
 from ledgerflow.plans.state import current_accounts, current_transactions
 from ledgerflow.sources.change_files import read_change_files
 from ledgerflow.sources.tables import read_table
+from ledgerflow.sources.topics import change_documents
 from ledgerflow.streaming import state as st
 from ledgerflow.streaming.commits import CommittedBatches
 from ledgerflow.streaming.ingest import ingest_change_files, ingest_settlement_files, read_committed
-from ledgerflow.streaming.landing import land_change_topics
+from ledgerflow.streaming.landing import land_change_topics, landed_records
 from ledgerflow.schemas import LOADED_SETTLEMENT_SCHEMA
 from tests.oracle import spark_rows
 
@@ -109,6 +111,12 @@ def test_landing_restart_lands_nothing_twice(spark, sf_small):
     assert landed.count() == kept.count()
     assert landed.where(~F.col("file_name").rlike(r"^payments\.public\.[a-z]+/dt=\d{4}-\d{2}-\d{2}/hr=\d{2}/")).count() == 0
     assert landed.groupBy("file_name").count().where("count > 1000").count() == 0
+    # The result is read from the files: without one of them, its rows are gone.
+    documents = change_documents(records)
+    hour = documents.first().hr
+    assert rows_of(landed_records(spark, records, f"{work}/landing")) == rows_of(documents)
+    shutil.copytree(f"{work}/landing", f"{work}/partial", ignore=shutil.ignore_patterns(f"hr={hour}"))
+    assert rows_of(landed_records(spark, records, f"{work}/partial")) == rows_of(documents.where(F.col("hr") != hour))
     # Landed documents stage like loaded ones: deletes flagged, fields kept.
     staged = stage_transaction_changes(landed.withColumn("loaded_at", F.current_timestamp()))
     assert staged.where(F.col("cdc_lsn").isNull() | F.col("transaction_id").isNull()).count() == 0
