@@ -21,9 +21,13 @@ from ledgerflow.llm.warc import read_archives, write_archives
 from ledgerflow.sources.tables import read_table
 
 END_OF_TEXT = 50256
-#: Least share of a text's letter triples that its language must know; texts
-#: below so many characters are too short to tell.
-LEAST_KNOWN, SHORT_TEXT = 0.1, 40
+#: A text is in a language that knows this share of its letter triples.  In
+#: scripts of thousands of characters clean texts reach less, so a text below it
+#: is dropped only if less than this share of its visible characters are letters,
+#: and never below so many characters.
+LEAST_KNOWN, LEAST_LETTERS, SHORT_TEXT = 0.1, 1 / 3, 40
+#: Below this share a language knows no more than a few foreign words of a text.
+FOREIGN_WORDS = 0.01
 
 
 def vocabulary(folder: str | None = None) -> dict[bytes, int]:
@@ -123,12 +127,19 @@ def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters or in none of the languages that occur;
-    ``lang`` becomes the language found."""
-    docs = docs.withColumn("_found", language_of(F.col("text"), fit_language_filters(docs)))
-    plausible = (F.col("_found.known") >= LEAST_KNOWN) | (F.length("text") < SHORT_TEXT)
-    kept = docs.where((F.col("_found.lang") != UNKNOWN) & plausible)
-    return kept.withColumn("lang", F.col("_found.lang")).drop("_found")
+    """Drop documents without letters, and those that no language knows and
+    that are mostly digits and symbols.
+
+    ``lang`` becomes the language found.  Where that is unsure, a given ``lang``
+    stays, and a text in none of the languages learned gets ``und``."""
+    filters, text, known = fit_language_filters(docs), F.col("text"), F.col("_found.known")
+    docs = docs.withColumn("_found", language_of(text, filters))
+    letters = F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", ""))
+    visible = F.length(F.regexp_replace(text, r"[\s\p{Z}]+", ""))
+    plausible = (known >= LEAST_KNOWN) | (F.length(text) < SHORT_TEXT) | (letters >= visible * LEAST_LETTERS)
+    kept = docs.where(text.rlike(r"\p{L}") & (plausible if filters.languages else F.lit(True)))
+    unsure = F.coalesce("lang", F.when(known >= FOREIGN_WORDS, F.col("_found.lang")), F.lit(UNKNOWN))
+    return kept.withColumn("lang", F.when(known >= LEAST_KNOWN, F.col("_found.lang")).otherwise(unsure)).drop("_found")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import random
 import re
 from collections import Counter
 
@@ -159,6 +160,20 @@ def test_copies_do_not_sway_a_language_and_the_sample_is_bounded(spark):
     assert 0 < (few.slots > 0).sum() < (every.slots > 0).sum()
 
 
+def test_clean_texts_of_any_script_stay(spark):
+    # Made-up text: characters drawn at random from a large script, a short sentence and junk.
+    draw = random.Random(1)
+    rows = [(i, "".join(chr(draw.randrange(0x4E00, 0x5E00)) for _ in range(120)), "zh") for i in range(100)]
+    rows += [(100 + i, "the cat and the dog saw the bird and the fish in the garden", "en") for i in range(3)]
+    rows += [(200, "สวัสดีครับ ผมชื่อสมชาย ผมอาศัยอยู่ที่กรุงเทพมหานคร", None), (201, "12 !? " * 20, "en"), (202, "9#$7 " * 30 + "xq", "en"), (203, None, "en")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {row.doc_id: row.lang for row in queries.keep_known_languages(spark, table, "").collect()}
+    assert found == {i: "zh" for i in range(100)} | {i: "en" for i in range(100, 103)} | {200: "und"}
+    unlabelled = table.where("doc_id >= 99").withColumn("lang", F.lit(None).cast("string"))
+    found = {row.doc_id: row.lang for row in queries.keep_known_languages(spark, unlabelled, "").collect()}
+    assert found == dict.fromkeys([99, 100, 101, 102, 200, 202], "und")
+
+
 # Web archives
 
 def test_pages_are_read_back_from_archives(spark):
