@@ -14,6 +14,27 @@ from pyspark.sql import functions as F
 DIGIT_START = r"(?:(?<![0-9])|\G)"
 OCTET = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 CONTEXT_CHARS = 48
+#: Length of account numbers by country code.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FK FO FI GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Account numbers in groups of four: as long as their country's are, so
+    that words or numbers behind them stay out, or else as long as possible."""
+
+    def groups(length: int) -> str:
+        fours, rest = divmod(length - 4, 4)
+        return rf"(?:\x20?[A-Z0-9]{{4}}){{{fours}}}" + (rf"\x20?[A-Z0-9]{{{rest}}}" if rest else "")
+
+    end = r"(?![A-Za-z0-9])"
+    known = [rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}{groups(length)}{end}" for length, codes in IBAN_LENGTHS.items()]
+    other = rf"[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]{{4}}){{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?{end}"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, other])})"
 
 
 def _digits(match: Column) -> Column:
@@ -65,8 +86,7 @@ BASE_KINDS = (
          0.6, "phone|call|tel|mobile|fax", "+"),
 )
 MORE_KINDS = (
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-         _is_iban, 0.8, "iban|account|konto|compte|cuenta"),
+    Kind("iban", _iban_pattern(), _is_iban, 0.8, "iban|account|konto|compte|cuenta"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", None, 0.3, "ssn|social security|tax id", "-"),
 )
 

@@ -55,6 +55,7 @@ PRIVATE = [
     ("4111 1111 1111 1111 and 4111111111111112", "card:0:19"),
     ("call +1 (555) 010-9999. or +12", "phone:5:22"),
     ("IBAN GB82 WEST 1234 5698 7654 32, not GB83 WEST 1234 5698 7654 32", "iban:5:32"),
+    ("AT61 1904 3002 3457 3201 BIC: X, AT611904300234573201 DE89 3704 0044 0532 0130 00 SWIFT", "iban:0:24 iban:33:53 iban:54:81"),
     ("her SSN 078-05-1120; part 078-05-1120", "ssn:8:19 ssn:26:37"),
     ("part number 078-05-1120", ""), ("", ""), (None, ""), ("1" * 30_000 + "." * 9 + "a" * 30_000, ""),
 ]
