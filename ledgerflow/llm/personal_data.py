@@ -1,7 +1,7 @@
 """Personal data in texts, found with built-in Spark functions only.
 
 Patterns propose spans, checksums and digit counts confirm them, and words
-shortly before a span raise its score."""
+shortly before or after a span raise its score."""
 
 from __future__ import annotations
 
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 DIGIT_START = r"(?:(?<![0-9])|\G)"
 OCTET = r"0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 CONTEXT_CHARS = 48
+#: Numbers of a list stand this close together, with a name and address between.
+LIST_GAP_CHARS = 200
 #: Length of account numbers by country code.
 IBAN_LENGTHS = {
     15: "NO", 16: "BE", 18: "DK FK FO FI GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
@@ -117,31 +119,61 @@ def _spans(text: Column, kind: Kind, rank: int) -> Column:
     return F.when(possible, spans).otherwise(none)
 
 
+def _with_context(text: Column, spans: Column, kind: Kind) -> Column:
+    """Add ``context`` to the spans of one kind: whether its words are near."""
+
+    def told(span: Column) -> Column:
+        begin = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
+        before = F.substr(text, begin + 1, span["start"] - begin)
+        after = F.substr(text, span["end"] + 1, F.lit(CONTEXT_CHARS))
+        near = F.regexp_like(F.lower(F.concat(before, F.lit("\n"), after)), F.lit(rf"\b(?:{kind.context})"))
+        return F.struct(span["start"].alias("start"), span["rank"].alias("rank"), span["end"].alias("end"), near.alias("context"))
+
+    return F.transform(spans, told)
+
+
+def _passed_on(spans: Column) -> Column:
+    """Spans with context pass it on to the next ones of a list, from the first
+    to the last and back."""
+    none = F.array().cast("array<struct<start:int,rank:int,end:int,context:boolean>>")
+
+    def step(state: Column, span: Column) -> Column:
+        gap = F.greatest(span["start"] - state["end"], state["start"] - span["end"])
+        context = span["context"] | (state["context"] & (gap <= LIST_GAP_CHARS))
+        span = F.struct(span["start"].alias("start"), span["rank"].alias("rank"), span["end"].alias("end"), context.alias("context"))
+        return F.struct(span["start"].alias("start"), span["end"].alias("end"), context.alias("context"),
+                        F.concat(state["done"], F.array(span)).alias("done"))
+
+    start = F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit(False).alias("context"), none.alias("done"))
+    for _ in range(2):
+        spans = F.reverse(F.aggregate(spans, start, step, lambda state: state["done"]))
+    return spans
+
+
 def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Add ``personal_data``: array of (kind, start, end, score), by start,
     then in the order of the kinds.  Offsets count code points, ``end`` is
     exclusive.
 
     E-mail and IP addresses, card and phone numbers are always kept once
-    confirmed; other kinds need a score of at least ``threshold``.  A null or
-    empty text has no spans.  Spans of different kinds may overlap."""
+    confirmed; other kinds need a score of at least ``threshold``.  For a kind
+    that reaches it by context only, one number with context confirms the whole
+    list it stands in.  A null or empty text has no spans.  Spans of different
+    kinds may overlap."""
     kinds = BASE_KINDS + MORE_KINDS
     text = F.coalesce(F.col("text"), F.lit(""))
     columns = {f"_{kind.name}": _spans(text, kind, rank) for rank, kind in enumerate(kinds)}
+    told = [_with_context(text, F.col(f"_{kind.name}"), kind) for kind in kinds]
+    told = [_passed_on(spans) if kind.score < threshold else spans for kind, spans in zip(kinds, told)]
 
     def scored(span: Column) -> Column:
-        begin = F.greatest(span["start"] - CONTEXT_CHARS, F.lit(0))
-        before = F.lower(F.substr(text, begin + 1, span["start"] - begin))
-        rank = span["rank"]
-        near = F.array(*[F.lit(rf"\b(?:{kind.context})") for kind in kinds])
-        score = F.element_at(F.array(*[F.lit(kind.score) for kind in kinds]), rank + 1)
-        context = F.when(F.regexp_like(before, F.element_at(near, rank + 1)), 0.3).otherwise(0.0)
-        name = F.element_at(F.array(*[F.lit(kind.name) for kind in kinds]), rank + 1)
+        score = F.element_at(F.array(*[F.lit(kind.score) for kind in kinds]), span["rank"] + 1)
+        name = F.element_at(F.array(*[F.lit(kind.name) for kind in kinds]), span["rank"] + 1)
         return F.struct(name.alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
-                        F.least(score + context, F.lit(1.0)).alias("score"))
+                        F.least(score + F.when(span["context"], 0.3).otherwise(0.0), F.lit(1.0)).alias("score"))
 
     base = [kind.name for kind in BASE_KINDS]
-    found = F.transform(F.array_sort(F.concat(*columns)), scored)
+    found = F.transform(F.array_sort(F.concat(*told)), scored)
     kept = F.filter(found, lambda span: span["kind"].isin(base) | (span["score"] >= threshold))
     return docs.withColumns(columns).withColumn("personal_data", kept).drop(*columns)
 

@@ -57,6 +57,9 @@ PRIVATE = [
     ("IBAN GB82 WEST 1234 5698 7654 32, not GB83 WEST 1234 5698 7654 32", "iban:5:32"),
     ("AT61 1904 3002 3457 3201 BIC: X, AT611904300234573201 DE89 3704 0044 0532 0130 00 SWIFT", "iban:0:24 iban:33:53 iban:54:81"),
     ("her SSN 078-05-1120; part 078-05-1120", "ssn:8:19 ssn:26:37"),
+    ("078-05-1120 (SSN)", "ssn:0:11"),
+    ("SSN\n" + "078-05-1120\n" * 20, " ".join(f"ssn:{4 + 12 * i}:{15 + 12 * i}" for i in range(20))),
+    ("078-05-1120\n" * 9 + "are SSNs" + "." * 300 + "078-05-1120", " ".join(f"ssn:{12 * i}:{12 * i + 11}" for i in range(9))),
     ("part number 078-05-1120", ""), ("", ""), (None, ""), ("1" * 30_000 + "." * 9 + "a" * 30_000, ""),
 ]
 
