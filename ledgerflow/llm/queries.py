@@ -16,6 +16,7 @@ from ledgerflow.llm.personal_data import BASE_KINDS, find_personal_data, redact
 from ledgerflow.llm.quality_rules import order_rules, quality_report
 from ledgerflow.llm.sharding import balanced_shards
 from ledgerflow.llm.source_mix import mix_sources
+from ledgerflow.llm.storage import stored
 from ledgerflow.llm.token_packing import pack_documents
 from ledgerflow.llm.warc import read_archives, write_archives
 from ledgerflow.sources.tables import read_table
@@ -143,9 +144,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of similar ones."""
-    groups = similar_texts(docs).where("doc_id = component_id OR doc_id IS NULL").select("doc_id").distinct()
-    return docs.join(groups.withColumnRenamed("doc_id", "_kept"), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    """Keep one row of each group of similar documents: that with the smallest
+    id, null ids last.
+
+    Rows are told apart by a number of their own, stored with them, as ids may
+    repeat or be missing."""
+    docs = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    groups = similar_texts(docs.select(F.col("_row").alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(docs.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = groups.groupBy("component_id").agg(first.alias("_row")).select("_row")
+    return docs.join(kept, "_row", "left_semi").drop("_row")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

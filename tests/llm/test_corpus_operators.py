@@ -178,6 +178,19 @@ def test_clean_texts_of_any_script_stay(spark):
     assert found == dict.fromkeys([99, 100, 101, 102, 200, 202], "und")
 
 
+# Near duplicates
+
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    one, two, three, four = (" ".join(f"{word}{i}" for i in range(30)) for word in "abcd")
+    rows = [(1, one, "x"), (1, one, "x"), (None, one, "y"), (7, one + " more", "z"), (None, two, "x"), (None, two, "x"),
+            (5, three, "x"), (5, four, "x"), (9, four, "x"), (3, None, "x"), (None, "", "x")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = queries.drop_near_duplicates(spark, table, "")
+    assert kept.columns == table.columns
+    assert Counter((row.doc_id, row.text) for row in kept.collect()) == Counter(
+        [(1, one), (None, two), (5, three), (5, four), (3, None), (None, "")])
+
+
 # Web archives
 
 def test_pages_are_read_back_from_archives(spark):
