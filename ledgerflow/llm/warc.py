@@ -26,6 +26,8 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_ID = "urn:page:"
 END = b"\r\n\r\n"
 CHUNK = 1 << 16
+#: Tasks that share the pages of one payload.
+SPREAD = 64
 
 
 def digest(data: bytes) -> str:
@@ -37,17 +39,19 @@ def _header(first: str, fields: dict[str, object]) -> bytes:
     return "\r\n".join(lines).encode() + END
 
 
-def page_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, revisit: bool, date: str) -> bytes:
+def page_record(page_id: int | None, url: str | None, payload: bytes | None, refers_to: int | None, revisit: bool, date: str,
+                told: tuple[int, str] | None = None) -> bytes:
     """One compressed record.  A revisit keeps the HTTP header, which tells the
-    length, and leaves the payload out."""
-    http = _header("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
+    length, and leaves the payload out; its length and digest (``told``) do."""
+    length, name = told or (len(payload), digest(payload))
+    http = _header("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": length})
     block = http if revisit else http + payload
     head = _header("WARC/1.1", {
         "WARC-Type": "revisit" if revisit else "response",
         "WARC-Record-ID": f"<{RECORD_ID}{'' if page_id is None else page_id}>",
         "WARC-Date": date,
         "WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url or "") or None,
-        "WARC-Payload-Digest": f"sha1:{digest(payload)}",
+        "WARC-Payload-Digest": f"sha1:{name}",
         "WARC-Block-Digest": f"sha1:{digest(block)}",
         "WARC-Refers-To": f"<{RECORD_ID}{refers_to}>" if revisit and refers_to is not None else None,
         "WARC-Profile": PROFILE if revisit else None,
@@ -89,27 +93,41 @@ def write_archives(pages: DataFrame, date: str = "2000-01-01T00:00:00Z", archive
     Of equal payloads, the page with the largest id is stored and the others
     refer to it; a null ``html`` is an empty payload, null ids come last.  If a
     page is repeated as a whole, one of the rows is stored.  A task that runs
-    again writes files of its own; only those of the finished tasks are named."""
+    again writes files of its own; only those of the finished tasks are named.
+
+    Only stored pages are moved with their payload.  The others are told by
+    their digest, and those of one payload are shared among tasks."""
     folder = new_work_dir(pages.sparkSession, "archives")
     payload = F.coalesce("html", F.lit(""))
+    page = F.struct("page_id", "url")
     pages = pages.select("page_id", "url", payload.alias("html"), F.sha1(payload).alias("digest"))
-    first = pages.groupBy("digest").agg(F.max("page_id").alias("stored_id"))
-    pages = pages.join(first, "digest")
-    same_page = Window.partitionBy("digest", "page_id").orderBy("url")
-    largest = F.col("page_id").eqNullSafe(F.col("stored_id"))
-    pages = pages.withColumn("revisit", ~largest | (F.row_number().over(same_page) > 1)).drop("digest")
+    responses = pages.groupBy("digest").agg(F.max(F.struct("page_id", "url", "html")).alias("p")).select(
+        "p.*", F.lit(None).cast("long").alias("length"), "digest", F.lit(None).cast("long").alias("stored_id"), F.lit(1).cast("long").alias("times"))
+
+    slim = stored(pages.groupBy("digest", "page_id", "url").agg(
+        F.count("*").alias("rows"), F.max(F.octet_length("html")).cast("long").alias("length")), "archives")
+    slim = slim.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(SPREAD)))
+    largest = slim.groupBy("digest", "part").agg(F.max(page).alias("largest"))
+    largest = largest.withColumn("largest", F.max("largest").over(Window.partitionBy("digest")))
+    times = F.col("rows") - page.eqNullSafe(F.col("largest")).cast("long")
+    revisits = slim.join(largest, ["digest", "part"]).select(
+        "page_id", "url", F.lit(None).cast("string").alias("html"), "length", "digest",
+        F.col("largest.page_id").alias("stored_id"), times.alias("times")).where("times > 0")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, names, size = None, [], 0
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (row for row in batch.to_pylist() for _ in range(row["times"])):
                 if out is None or size >= archive_bytes:
                     if out:
                         out.close()
                     names.append(f"pages-{uuid.uuid4().hex}.warc.gz")
                     out, size = files.create(folder, names[-1]), 0
-                payload = row["html"].encode("utf-8", "surrogatepass")
-                record = page_record(row["page_id"], row["url"], payload, row["stored_id"], row["revisit"], date)
+                if revisit := row["html"] is None:
+                    payload, told = None, (row["length"], base64.b32encode(bytes.fromhex(row["digest"])).decode())
+                else:
+                    payload, told = row["html"].encode("utf-8", "surrogatepass"), None
+                record = page_record(row["page_id"], row["url"], payload, row["stored_id"], revisit, date, told)
                 out.write(record)
                 size += len(record)
         if out:
@@ -117,8 +135,7 @@ def write_archives(pages: DataFrame, date: str = "2000-01-01T00:00:00Z", archive
         yield pa.RecordBatch.from_pydict({"folder": pa.array([folder] * len(names), pa.string()),
                                           "file": pa.array(names, pa.string())})
 
-    columns = pages.select("page_id", "url", "html", "stored_id", "revisit")
-    return stored(columns.mapInArrow(write, "folder string, file string"), "archives")
+    return stored(responses.union(revisits).mapInArrow(write, "folder string, file string"), "archives")
 
 
 def read_archives(archives: DataFrame) -> DataFrame:

@@ -208,6 +208,20 @@ def test_pages_are_read_back_from_archives(spark):
     assert read_archives(write_archives(pages.limit(0))).count() == 0
 
 
+def test_pages_of_one_payload_are_shared_among_tasks(spark):
+    pages = spark.range(3000).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.lit("not found").alias("html"))
+    before = {key: spark.conf.get(key) for key in ("spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    try:
+        for key, value in zip(before, ("false", "-1")):
+            spark.conf.set(key, value)
+        archives = write_archives(pages)
+        sizes = [read_archives(archives.where(F.col("file") == row.file)).count() for row in archives.collect()]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum(sizes) == 3000 and max(sizes) < 1000
+
+
 def test_damaged_archives_are_refused():
     record = page_record(1, "http://a", b"payload", None, False, "2000-01-01T00:00:00Z")
     assert len(list(read_records(io.BytesIO(record * 3)))) == 3
