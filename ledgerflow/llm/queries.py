@@ -17,6 +17,8 @@ from ledgerflow.llm.quality_rules import order_rules, quality_report
 from ledgerflow.llm.sharding import balanced_shards
 from ledgerflow.llm.source_mix import mix_sources
 from ledgerflow.llm.storage import stored
+from ledgerflow.llm.token_alignment import align_tokenizers
+from ledgerflow.llm.token_counts import TokenCounter, token_count
 from ledgerflow.llm.token_packing import pack_documents
 from ledgerflow.llm.warc import read_archives, write_archives
 from ledgerflow.sources.tables import read_table
@@ -27,6 +29,8 @@ END_OF_TEXT = 50256
 #: is dropped only if less than this share of its visible characters are letters,
 #: and never below so many characters.
 LEAST_KNOWN, LEAST_LETTERS, SHORT_TEXT = 0.1, 1 / 3, 40
+#: Documents with more tokens than this don't fit a model's context.
+TOKEN_LIMIT = 2048
 #: Below this share a language knows no more than a few foreign words of a text.
 FOREIGN_WORDS = 0.01
 
@@ -36,6 +40,12 @@ def vocabulary(folder: str | None = None) -> dict[bytes, int]:
     return read_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer's file in ``folder`` (default: TOKENIZER_DIR)."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of each document and whether it passes all quality rules."""
     docs = read_table(spark, data_dir, "documents")
@@ -127,6 +137,21 @@ def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, data_dir, "documents"), encoding, END_OF_TEXT)
 
 
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it has too many tokens."""
+    counter = TokenCounter(tokenizer_file("word_bpe_49k.json").decode())
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        token_count(F.col("text"), counter).alias("n_tokens"))
+    return docs.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer align in each document."""
+    docs = read_table(spark, data_dir, "documents")
+    return align_tokenizers(docs, tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model"))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters, and those that no language knows and
     that are mostly digits and symbols.
