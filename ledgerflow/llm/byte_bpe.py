@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 #: Contractions, words, numbers and signs with the space before them, white space.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: Encoded pieces kept by each Python worker, by vocabulary.
-CACHE_PIECES = 400_000
+#: Encoded pieces kept by each Python worker, by vocabulary, and the longest kept.
+CACHE_PIECES, CACHED_LENGTH = 150_000, 64
 _encoded: dict[int, dict[str, bytes | None]] = {}
-_merged: dict[int, dict[str, list[int]]] = {}
+_merged: dict[int, dict[str, bytes]] = {}
 
 
 class TokenHash(dict):
@@ -59,9 +59,11 @@ class TokenHash(dict):
     def __missing__(self, piece: bytes) -> int | None:
         value = xxhash.xxh3_64_intdigest(piece)
         token, rank = self.slots[(value ^ self.seeds[value % len(self.seeds)]) % self.size]
-        if len(self) > CACHE_PIECES:
-            self.clear()
-        rank = self[piece] = rank if token == piece else None
+        rank = rank if token == piece else None
+        if len(piece) <= CACHED_LENGTH:
+            if len(self) > CACHE_PIECES:
+                self.clear()
+            self[piece] = rank
         return rank
 
     def __reduce__(self):
@@ -89,12 +91,12 @@ class BytePairCodec:
         self.name = hash(tuple(sorted(self.tokens.items())[-1000:]))
         self.split = regex.compile(SPLIT)
 
-    def merge(self, piece: bytes) -> list[int]:
+    def merge(self, piece: bytes) -> array:
         """Ids of a piece: the pair with the lowest rank is joined first, the
         leftmost of equals, until no pair of neighbours is a token."""
         whole = self.hash[piece]
         if whole is not None:
-            return [whole]
+            return array("I", [whole])
         size, ranks = len(piece), self.hash
         after = list(range(1, size + 1))  # where the part that starts here ends; 0 once joined to the one before
         before = list(range(-1, size))
@@ -109,21 +111,24 @@ class BytePairCodec:
                 heapq.heappush(heap, (rank, before[start], start, end))
             if end < size and (rank := ranks[piece[start:after[end]]]) is not None:
                 heapq.heappush(heap, (rank, start, end, after[end]))
-        ids, start = [], 0
+        ids, start = array("I"), 0
         while start < size:
             ids.append(ranks[piece[start:after[start]]])
             start = after[start]
         return ids
 
     def _encode(self, text: str) -> bytes:
-        known, ids = _merged.setdefault(self.name, {}), array("I")
+        known, ids = _merged.setdefault(self.name, {}), []
         if len(known) > CACHE_PIECES:
             known.clear()
         for piece in self.split.findall(text):
-            if piece not in known:
-                known[piece] = self.merge(piece.encode("utf-8", "surrogatepass"))
-            ids.extend(known[piece])
-        return ids.tobytes()
+            found = known.get(piece)
+            if found is None:
+                found = self.merge(piece.encode("utf-8", "surrogatepass")).tobytes()
+                if len(piece) <= CACHED_LENGTH:
+                    known[piece] = found
+            ids.append(found)
+        return b"".join(ids)
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers.
@@ -141,10 +146,12 @@ class BytePairCodec:
             pass
         if len(known) > CACHE_PIECES:
             known.clear()
+        own = {}
         for part in set(rest).difference(known):
             loose = not part or part[0].isspace() or part[-1].isspace()
-            known[part] = None if loose else self._encode(f" {part}")
-        encoded = [known[part] for part in rest]
+            kept = known if len(part) <= CACHED_LENGTH else own
+            kept[part] = None if loose else self._encode(f" {part}")
+        encoded = [own[part] if part in own else known[part] for part in rest]
         return self._encode(text) if None in encoded else b"".join([self._encode(first), *encoded])
 
     def decode(self, ids: bytes) -> bytes:
@@ -163,6 +170,19 @@ def encode_text(text: Column, codec: BytePairCodec) -> Column:
     return encode.asNondeterministic()(text)  # so that Spark never repeats it for a second use
 
 
+def encode_and_decode(text: Column, codec: BytePairCodec) -> Column:
+    """Struct of ``ids``, as from :func:`encode_text`, and ``decoded``, the bytes
+    that they stand for, from one pass through Python."""
+
+    @F.pandas_udf("ids binary, decoded binary")
+    def convert(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            ids = [codec.encode(text or "") for text in batch]
+            yield pd.DataFrame({"ids": ids, "decoded": list(map(codec.decode, ids))}, dtype=object)
+
+    return convert.asNondeterministic()(text)  # so that Spark never repeats it for a second use
+
+
 def decode_ids(ids: Column, codec: BytePairCodec) -> Column:
     """The bytes that token ids stand for; null ids are empty."""
 

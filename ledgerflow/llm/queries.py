@@ -8,7 +8,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.byte_bpe import SPLIT, BytePairCodec, decode_ids, encode_text, read_ranks
+from ledgerflow.llm.byte_bpe import SPLIT, BytePairCodec, encode_and_decode, encode_text, read_ranks
 from ledgerflow.llm.jaccard_join import similar_texts
 from ledgerflow.llm.language_id import UNKNOWN, fit_language_filters, language_of
 from ledgerflow.llm.neighbours import nearest_vectors
@@ -16,7 +16,7 @@ from ledgerflow.llm.personal_data import BASE_KINDS, find_personal_data, redact
 from ledgerflow.llm.quality_rules import order_rules, quality_report
 from ledgerflow.llm.sharding import balanced_shards
 from ledgerflow.llm.source_mix import mix_sources
-from ledgerflow.llm.storage import stored
+from ledgerflow.llm.storage import limit_batches, stored
 from ledgerflow.llm.token_alignment import align_tokenizers
 from ledgerflow.llm.token_counts import TokenCounter, token_count
 from ledgerflow.llm.token_packing import pack_documents
@@ -90,7 +90,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents in 24 shards of near-equal bytes.
 
-    Documents are sorted by a hash of their text, so equal texts stay together
+    Documents are sorted by a hash of their text, so equal texts share a shard
     and every shard is a fair sample."""
     text = F.coalesce("text", F.lit(""))
     docs = read_table(spark, data_dir, "documents").select(
@@ -118,11 +118,11 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts and digests of each document's ids and of its decoded bytes."""
-    codec = BytePairCodec(vocabulary())
-    docs = read_table(spark, data_dir, "documents").select("doc_id", encode_text(F.col("text"), codec).alias("ids"))
-    return docs.select(
-        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode_ids(F.col("ids"), codec), 256).alias("decoded_sha256"))
+    limit_batches(spark)
+    tokens = encode_and_decode(F.col("text"), BytePairCodec(vocabulary()))
+    return read_table(spark, data_dir, "documents").select("doc_id", tokens.alias("t")).select(
+        "doc_id", (F.octet_length("t.ids") / 4).cast("long").alias("n_tokens"), F.sha2("t.ids", 256).alias("ids_sha256"),
+        F.sha2("t.decoded", 256).alias("decoded_sha256"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +148,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aligned_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a piece tokenizer align in each document."""
+    limit_batches(spark)
     docs = read_table(spark, data_dir, "documents")
     return align_tokenizers(docs, tokenizer_file("byte_bpe_50k.json").decode(), tokenizer_file("piece_bpe_32k.model"))
 
@@ -158,6 +159,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     ``lang`` becomes the language found.  Where that is unsure, a given ``lang``
     stays, and a text in none of the languages learned gets ``und``."""
+    limit_batches(spark)
     filters, text, known = fit_language_filters(docs), F.col("text"), F.col("_found.known")
     docs = docs.withColumn("_found", language_of(text, filters))
     letters = F.length(F.regexp_replace(text, r"[^\p{L}\p{M}]+", ""))
@@ -190,11 +192,15 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def repeat_by_source_weight(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    mixed = mix_sources(docs).where("copies > 0")
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    read = ["doc_id", "text", "source"]
+    others = F.struct(F.lit(0), *[F.col(column) for column in docs.columns if column not in read])
+    mixed = mix_sources(docs.select(*read, others.alias("others"))).where("copies > 0")
+    mixed = mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return mixed.select(*[column if column in read else F.col("others")[column].alias(column) for column in docs.columns])
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, little-endian unsigned 32-bit integers."""
+    limit_batches(spark)
     ids = docs.select("doc_id", "lang", "source", encode_text(F.col("text"), BytePairCodec(vocabulary())).alias("ids"))
     return ids.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.session import new_work_dir
 
@@ -15,3 +15,15 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = new_work_dir(spark, job)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+#: Bytes of rows that Spark hands to Python at once.
+BATCH_BYTES = 8 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Hand rows to Python by their size, not only by their number.
+
+    Ten thousand whole texts can take much of an executor's memory.  The setting
+    is the session's and stays."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)

@@ -121,19 +121,36 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
 
 def test_shards_are_contiguous_and_near_equal(spark):
     rows = [(i % 300, None, None, None) for i in range(1000)]
-    sized = docs(spark, rows).withColumn("size", (F.col("doc_id") % 17 + 1).cast("long")).withColumn("shard", F.lit("clash"))
-    placed = balanced_shards(sized, "size", ["doc_id"], 7).orderBy("shard", "slot").collect()
+    sized = docs(spark, rows).withColumns({"size": (F.col("doc_id") % 17 + 1).cast("long"), "total": F.lit("clash"),
+                                           "before": F.lit(1), "position": F.lit(2), "shard": F.lit("replaced")})
+    placed = balanced_shards(sized, "size", ["doc_id"], 7)
+    assert placed.columns == [c for c in sized.columns if c != "shard"] + ["shard", "slot"]
+    placed = placed.orderBy("shard", "slot").collect()
     assert [row.doc_id for row in placed] == sorted(i % 300 for i in range(1000))
+    assert {(row.total, row.before, row.position) for row in placed} == {("clash", 1, 2)}
     sizes = Counter()
     for row in placed:
         sizes[row.shard] += row.size
-    assert set(sizes) == set(range(7)) and max(sizes.values()) - min(sizes.values()) <= 2 * 17
+    assert set(sizes) == set(range(7)) and max(sizes.values()) - min(sizes.values()) <= 2 * 4 * 17
     for shard in range(7):
         slots = [row.slot for row in placed if row.shard == shard]
         assert slots == list(range(len(slots)))
     assert balanced_shards(sized.limit(0), "size", ["doc_id"], 7).collect() == []
 
 
+@pytest.mark.parametrize("copies", [30, 400])
+def test_equal_texts_share_a_shard(spark, copies):
+    # 100 texts of their own and one, at a cut or over several, many times.
+    rows = [(i, f"t{i:03d}", None, None) for i in range(100)] + [(1000 + i, "t050", None, None) for i in range(copies)]
+    sized = docs(spark, rows).withColumn("size", F.lit(10))
+    shards: dict[str, set[int]] = {}
+    placed = balanced_shards(sized, "size", ["text", "doc_id"], 8).collect()
+    for row in placed:
+        shards.setdefault(row.text, set()).add(row.shard)
+    assert len(placed) == len(rows) and all(len(found) == 1 for found in shards.values())
+    assert sorted(row.slot for row in placed if row.shard in shards["t050"]) == list(range(sum(row.shard in shards["t050"] for row in placed)))
+
+
 # Language
 
 def test_languages_of_held_out_documents(spark, sf_mid):
