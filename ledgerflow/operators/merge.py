@@ -29,12 +29,15 @@ def lookback_changes(changes: DataFrame, target: DataFrame, lookback: dt.timedel
     return changes.where(F.col(loaded_at) > F.timestamp_micros(F.lit(mark - lookback // dt.timedelta(microseconds=1))))
 
 
-def upsert_newer(target: DataFrame, winners: DataFrame, key: str, sequence: str) -> DataFrame:
+def upsert_newer(target: DataFrame, winners: DataFrame, key: str, sequence: str,
+                 outcome: str | None = None) -> DataFrame:
     """Keyed upsert in one full outer join: per key the winner replaces the
     stored row when the key is new or its sequence is strictly greater (a
     null stored sequence loses to any value; a null incoming one never
     wins).  The stored table is shuffled once.  Columns the target
-    lacks are appended, null in rows the merge leaves alone."""
+    lacks are appended, null in rows the merge leaves alone.  ``outcome`` names
+    a column that tells what became of a key's winner: ``inserted``,
+    ``replaced`` or ``ignored``, null for keys without one."""
     t = target.select(*[F.col(c).alias(f"_t_{c}") for c in target.columns], F.lit(True).alias("_t_here"))
     w = winners.select(*[F.col(c).alias(f"_w_{c}") for c in winners.columns], F.lit(True).alias("_w_here"))
     j = t.join(w, F.col(f"_t_{key}").eqNullSafe(F.col(f"_w_{key}")), "full_outer")
@@ -51,9 +54,21 @@ def upsert_newer(target: DataFrame, winners: DataFrame, key: str, sequence: str)
         for f in target.schema.fields
     ]
     added = [F.when(F.col("_take"), F.col(f"_w_{c}")).alias(c) for c in winners.columns if c not in target.columns]
+    if outcome:
+        added.append(F.when(F.col("_t_here").isNull(), "inserted").when(F.col("_take"), "replaced")
+                     .when(F.col("_w_here"), "ignored").alias(outcome))
     return j.select(*kept, *added)
 
 
+def merge_into_table(table: str, winners: DataFrame, key: str, sequence: str) -> None:
+    """The same upsert as one ``MERGE`` into a catalog table whose format has
+    it, such as Delta Lake or Iceberg; other tables raise an error."""
+    stored, new = F.col(f"{table}.{sequence}"), F.col(f"winners.{sequence}")
+    merge = winners.alias("winners").mergeInto(table, F.col(f"{table}.{key}").eqNullSafe(F.col(f"winners.{key}")))
+    (merge.whenMatched(new.isNotNull() & (stored.isNull() | (new > stored))).updateAll()
+     .whenNotMatched().insertAll().merge())
+
+
 def merge_changes(
     target: DataFrame | None,
     changes: DataFrame,

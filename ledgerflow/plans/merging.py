@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import utc_date, utc_instant, utc_wallclock
-from ledgerflow.operators.merge import merge_changes
+from ledgerflow.operators.merge import merge_changes, upsert_newer
 from ledgerflow.plans.staging import STAGED_TRANSACTIONS_SQL, sql_with, stage_transaction_changes
 from ledgerflow.plans.state import CURRENT_TRANSACTIONS_CTES, current_transactions, live_transactions, sql_latest
 from ledgerflow.session import store_table
 from ledgerflow.schemas import TRANSACTION_FIELDS
 from ledgerflow.session import new_work_dir
+from ledgerflow.sources.bucketed_table import BucketedTable
 from ledgerflow.sources.tables import read_cdc_events
 
 LOOKBACK = dt.timedelta(hours=1)
@@ -98,6 +99,53 @@ def daily_merge_runs(spark: SparkSession, changes: DataFrame, first_run: dt.date
         k += 1
 
 
+# What a run does to transactions, as aggregates over the merged rows.
+OUTCOMES = {
+    "inserted": "count_if(_count_outcome = 'inserted')",
+    "replaced": "count_if(_count_outcome = 'replaced')",
+    "deleted": "count_if(_count_outcome IN ('inserted', 'replaced') AND is_deleted)",
+    "ignored": "count_if(_count_outcome = 'ignored')",
+}
+
+
+def merge_in_place(table: BucketedTable, winners: DataFrame, run: str) -> dict[str, int]:
+    """Merge one change per transaction into ``table`` and return how many
+    transactions were inserted, replaced, deleted (of those two) and ignored.
+
+    Only buckets that hold a changed transaction are rewritten; a run that the
+    table already knows changes nothing and returns the counts it had."""
+    def updated(stored: DataFrame | None, winners: DataFrame) -> DataFrame:
+        if stored is None:
+            stored = winners.limit(0)
+        return upsert_newer(stored, winners, table.key, "cdc_lsn", outcome="_count_outcome")
+
+    found = table.update(run, winners, updated, {name: F.expr(count) for name, count in OUTCOMES.items()})
+    return {name: found.get(name, 0) for name in OUTCOMES}
+
+
+def merge_runs_in_place(table: BucketedTable, changes: DataFrame, first_run: dt.datetime,
+                        every: dt.timedelta = dt.timedelta(days=1)) -> DataFrame:
+    """Merge the changes of each run into ``table`` until a run has seen all.
+
+    A run takes the changes loaded since the run before it; the first builds the
+    table.  One row per run: ``run_at``, its counts and the rows stored after it."""
+    newest_us = changes.agg(F.max(F.unix_micros("loaded_at"))).first()[0]
+    rows, run, before = [], first_run, None
+    while True:
+        seen = loaded_before(changes, run)
+        if before is not None:
+            seen = seen.where(F.col("loaded_at") >= utc_instant(before))
+            if "load_date" in seen.columns:
+                seen = seen.where(F.col("load_date") >= F.lit(before.date()))
+        counts = merge_in_place(table, current_transactions(seen), run.isoformat())
+        rows.append((run.replace(tzinfo=dt.timezone.utc), *counts.values(), counts["inserted"] + (rows[-1][-1] if rows else 0)))
+        if newest_us is None or int(run.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000 > newest_us:
+            break
+        before, run = run, run + every
+    columns = ", ".join(f"{name} BIGINT" for name in [*OUTCOMES, "stored_rows"])
+    return changes.sparkSession.createDataFrame(rows, f"run_at TIMESTAMP, {columns}")
+
+
 def snapshot_to_changes(rows: DataFrame, lsn: int, at: dt.datetime,
                         fields: list[str] | None = None) -> DataFrame:
     """Existing rows of a captured table as snapshot ('r') change rows at
@@ -131,6 +179,13 @@ def merge_transactions_daily_runs_job(spark: SparkSession, data_dir: str) -> Dat
     return daily_merge_runs(spark, staged, FIRST_DAILY_RUN, state_dir)
 
 
+def merge_transactions_in_place_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each daily run from 2026-02-01 on changes in the stored ledger."""
+    staged = stage_by_load_date(spark, read_cdc_events(spark, data_dir), "merge_transactions_in_place")
+    table = BucketedTable(spark, new_work_dir(spark, "merge_transactions_in_place") + "/ledger", "transaction_id")
+    return merge_runs_in_place(table, staged, FIRST_DAILY_RUN)
+
+
 def merge_with_new_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge into a stored table after the model gains ``channel``."""
     raw = read_cdc_events(spark, data_dir)

@@ -23,7 +23,7 @@ def stream_current_transactions_job(spark: SparkSession, data_dir: str) -> DataF
     root = new_work_dir(spark, "stream_current_transactions")
     state = st.stream_current_transactions(
         spark, st.table_stream(spark, table_path(data_dir, "cdc_events")), f"{root}/state", f"{root}/checkpoint")
-    return state.read_latest()
+    return state.read()
 
 
 def stream_current_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def stream_current_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame
     root = new_work_dir(spark, "stream_current_accounts")
     state = st.stream_current_accounts(
         spark, st.table_stream(spark, table_path(data_dir, "cdc_events")), f"{root}/state", f"{root}/checkpoint")
-    return st.served_accounts(state.read_latest())
+    return st.served_accounts(state.read())
 
 
 def stream_account_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def stream_account_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "stream_account_history")
     state = st.stream_account_history(
         spark, st.table_stream(spark, table_path(data_dir, "cdc_events")), f"{root}/state", f"{root}/checkpoint")
-    return spark.read.parquet(f"{state.latest()}/history")
+    return st.served_history(state.read())
 
 
 def hourly_change_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def hourly_change_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "hourly_change_counts")
     state = st.hourly_change_counts(
         spark, st.table_stream(spark, table_path(data_dir, "cdc_events")), f"{root}/state", f"{root}/checkpoint")
-    return st.counts_view(state.read_latest())
+    return st.counts_view(state.read())
 
 
 def land_change_topics_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.streaming.commits import CommittedBatches
 from ledgerflow.streaming.ingest import ingest_change_files
 from ledgerflow.streaming.landing import land_change_topics
 from ledgerflow.streaming.state import stream_current_transactions
@@ -30,7 +29,5 @@ def topics_to_current_state(spark: SparkSession, records: DataFrame, initial: Da
     raw_path = f"{root}/raw_changes"
     schema = spark.read.parquet(raw_path).schema
     raw = spark.readStream.schema(schema).parquet(raw_path)
-    stream_current_transactions(
-        spark, raw, f"{root}/state", f"{root}/checkpoints/state", initial=initial)
-    latest = CommittedBatches(spark, f"{root}/state").read_latest()
-    return initial if latest is None else latest
+    return stream_current_transactions(
+        spark, raw, f"{root}/state", f"{root}/checkpoints/state", initial=initial).read()

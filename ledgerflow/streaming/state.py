@@ -1,9 +1,9 @@
 """Current state and history kept right by streaming change rows.
 
 Each micro-batch of raw change rows is staged, reduced to one winner per
-key and merged into the state table's last committed version; the result
-is committed as the batch's version (:class:`CommittedBatches`), so a
-replayed or restarted batch is never applied twice.  No watermark is
+key and merged into the buckets of the state table that hold those keys
+(:class:`BucketedTable`); the table knows its batches, so a replayed or
+restarted batch is never applied twice.  No watermark is
 used: a late change with the highest LSN must still win, and delete
 markers stay in state so an older change arriving after a delete cannot
 revive the key.
@@ -16,14 +16,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions import version_key
 from ledgerflow.operators.latest import latest_by_key
-from ledgerflow.operators.merge import upsert_newer
-from ledgerflow.operators.scd2 import scd2_from_changes
+from ledgerflow.operators.ordered import neighbour_values
 from ledgerflow.plans.history import ACCOUNT_VERSION_COLUMNS
+from ledgerflow.plans.merging import merge_in_place
 from ledgerflow.plans.staging import stage_account_changes, stage_transaction_changes
 from ledgerflow.plans.state import LOG_ORDER, current_transactions
-from ledgerflow.schemas import ACCOUNT_HISTORY_COLUMNS, CURRENT_ACCOUNT_COLUMNS
-from ledgerflow.streaming.commits import CommittedBatches
+from ledgerflow.schemas import CURRENT_ACCOUNT_COLUMNS
+from ledgerflow.sources.bucketed_table import BucketedTable
 
 
 def table_stream(spark: SparkSession, path: str) -> DataFrame:
@@ -46,28 +47,17 @@ def _run(stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint:
         q.awaitTermination()
 
 
-def merge_batch(state: CommittedBatches, batch_id: int, winners: DataFrame, key: str,
-                initial: DataFrame | None = None) -> None:
-    """Merge one batch's winners into the last committed state version
-    (``initial`` before the first commit)."""
-    def write(path: str) -> None:
-        prev = state.read_latest()
-        prev = initial if prev is None else prev
-        merged = winners if prev is None else upsert_newer(prev, winners, key, "cdc_lsn")
-        merged.write.parquet(path)
-    state.commit(batch_id, write)
-
-
 def stream_current_transactions(spark: SparkSession, raw_changes: DataFrame, state_root: str,
                                 checkpoint: str, available_now: bool = True,
-                                initial: DataFrame | None = None) -> CommittedBatches:
+                                initial: DataFrame | None = None) -> BucketedTable:
     """Keep current transactions from a stream of raw change rows,
     starting from ``initial`` (a current-transactions table) if given."""
-    state = CommittedBatches(spark, state_root)
+    state = BucketedTable(spark, state_root, "transaction_id")
+    if initial is not None:
+        merge_in_place(state, initial, "initial")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(state, batch_id, current_transactions(stage_transaction_changes(batch)),
-                    "transaction_id", initial)
+        merge_in_place(state, current_transactions(stage_transaction_changes(batch)), f"batch {batch_id}")
 
     _run(raw_changes, apply, checkpoint, available_now)
     return state
@@ -80,12 +70,12 @@ def account_winners(changes: DataFrame) -> DataFrame:
 
 
 def stream_current_accounts(spark: SparkSession, raw_changes: DataFrame, state_root: str,
-                            checkpoint: str, available_now: bool = True) -> CommittedBatches:
+                            checkpoint: str, available_now: bool = True) -> BucketedTable:
     """Keep account state, delete markers included, from a stream."""
-    state = CommittedBatches(spark, state_root)
+    state = BucketedTable(spark, state_root, "account_id")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(state, batch_id, account_winners(stage_account_changes(batch)), "account_id")
+        merge_in_place(state, account_winners(stage_account_changes(batch)), f"batch {batch_id}")
 
     _run(raw_changes, apply, checkpoint, available_now)
     return state
@@ -96,71 +86,62 @@ def served_accounts(state: DataFrame) -> DataFrame:
     return state.where(~F.col("is_deleted")).select(*CURRENT_ACCOUNT_COLUMNS)
 
 
-_CHANGE_LOG_COLUMNS = [*ACCOUNT_VERSION_COLUMNS, "cdc_lsn", "cdc_source_ts", "is_deleted",
-                       "file_name", "file_row_number"]
+_VERSION_LOG_COLUMNS = [*ACCOUNT_VERSION_COLUMNS, "cdc_lsn", "cdc_source_ts", "is_deleted",
+                        "file_name", "file_row_number"]
 
 
 def stream_account_history(spark: SparkSession, raw_changes: DataFrame, state_root: str,
-                           checkpoint: str, available_now: bool = True) -> CommittedBatches:
+                           checkpoint: str, available_now: bool = True) -> BucketedTable:
     """Maintain the log-based account history from a stream.
 
-    State per version: ``changes`` (one row per account and LSN, deletes
-    included) and ``history``.  A batch recomputes the history of the
-    accounts it touches from their full change sets, so a late change
-    splits an interval and a late delete closes the version before it;
-    the history of untouched accounts is carried over unchanged."""
-    state = CommittedBatches(spark, state_root)
+    State: one row per account and log position, deletes included, with the
+    time of the account's next change; :func:`served_history` shows it as
+    history.  A batch works on the buckets of the accounts it touches, so a late
+    change splits an interval and a late delete closes the version before it."""
+    state = BucketedTable(spark, state_root, "account_id")
+
+    def updated(stored: DataFrame | None, incoming: DataFrame) -> DataFrame:
+        log = incoming if stored is None else stored.select(*_VERSION_LOG_COLUMNS).unionByName(incoming)
+        log = latest_by_key(log, ["account_id", "cdc_lsn"], ["file_name", "file_row_number"])
+        return neighbour_values(log, "account_id", "cdc_lsn", ["cdc_source_ts"], "next")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        def write(path: str) -> None:
-            incoming = stage_account_changes(batch).select(*_CHANGE_LOG_COLUMNS)
-            prev = state.latest()
-            if prev is None:
-                changes = incoming
-                history = None
-            else:
-                changes = spark.read.parquet(f"{prev}/changes").unionByName(incoming)
-                history = spark.read.parquet(f"{prev}/history")
-            changes = latest_by_key(changes, ["account_id", "cdc_lsn"], ["file_name", "file_row_number"])
-            changes.write.parquet(f"{path}/changes")
-            changes = spark.read.parquet(f"{path}/changes")
-            touched = incoming.select(F.col("account_id").alias("_t")).distinct()
-            mine = changes.join(touched, changes["account_id"].eqNullSafe(F.col("_t")), "left_semi")
-            redone = scd2_from_changes(mine, "account_id", "cdc_lsn", "cdc_source_ts", ACCOUNT_VERSION_COLUMNS)
-            redone = redone.withColumnRenamed("version_key", "account_version_key").select(*ACCOUNT_HISTORY_COLUMNS)
-            if history is not None:
-                kept = history.join(touched, history["account_id"].eqNullSafe(F.col("_t")), "left_anti")
-                redone = kept.unionByName(redone)
-            redone.write.parquet(f"{path}/history")
-        state.commit(batch_id, write)
+        state.update(f"batch {batch_id}", stage_account_changes(batch).select(*_VERSION_LOG_COLUMNS), updated)
 
     _run(raw_changes, apply, checkpoint, available_now)
     return state
 
 
+def served_history(state: DataFrame) -> DataFrame:
+    """The account history in streamed state: every version with its bounds."""
+    return state.where(~F.col("is_deleted")).select(
+        version_key("account_id", "cdc_lsn").alias("account_version_key"), *ACCOUNT_VERSION_COLUMNS,
+        F.col("cdc_source_ts").alias("valid_from"), F.col("next_cdc_source_ts").alias("valid_to"),
+        F.col("next_cdc_source_ts").isNull().alias("is_current"), "cdc_lsn")
+
+
 def hourly_change_counts(spark: SparkSession, raw_changes: DataFrame, state_root: str,
-                         checkpoint: str, available_now: bool = True) -> CommittedBatches:
+                         checkpoint: str, available_now: bool = True) -> BucketedTable:
     """Per topic, operation and load hour: rows and distinct LSNs.
 
     State holds one row per (topic, op, hour, LSN) with its row count, so a
-    late row updates its own window and distinct changes stay exact; a
-    batch folds its partial counts into the last committed version."""
-    state = CommittedBatches(spark, state_root)
+    late row updates its own window and distinct changes stay exact; a batch
+    rewrites the buckets of its hours only."""
+    state = BucketedTable(spark, state_root, "window_start")
     keys = ["topic", "op", "window_start", "lsn"]
 
+    def updated(stored: DataFrame | None, partial: DataFrame) -> DataFrame:
+        rows = partial if stored is None else stored.unionByName(partial)
+        return rows.groupBy(*keys).agg(F.sum("rows").alias("rows"))
+
     def apply(batch: DataFrame, batch_id: int) -> None:
-        def write(path: str) -> None:
-            partial = batch.select(
-                F.substring_index("file_name", "/", 1).alias("topic"),
-                F.get_json_object("record", "$.__op").alias("op"),
-                F.window("loaded_at", "1 hour").start.alias("window_start"),
-                F.get_json_object("record", "$.__lsn").try_cast("bigint").alias("lsn"),
-            ).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
-            prev = state.read_latest()
-            merged = partial if prev is None else prev.unionByName(partial).groupBy(*keys).agg(
-                F.sum("rows").alias("rows"))
-            merged.write.parquet(path)
-        state.commit(batch_id, write)
+        partial = batch.select(
+            F.substring_index("file_name", "/", 1).alias("topic"),
+            F.get_json_object("record", "$.__op").alias("op"),
+            F.window("loaded_at", "1 hour").start.alias("window_start"),
+            F.get_json_object("record", "$.__lsn").try_cast("bigint").alias("lsn"),
+        ).groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
+        state.update(f"batch {batch_id}", partial, updated)
 
     _run(raw_changes, apply, checkpoint, available_now)
     return state

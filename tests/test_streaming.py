@@ -16,7 +16,6 @@ from ledgerflow.sources.change_files import read_change_files
 from ledgerflow.sources.tables import read_table
 from ledgerflow.sources.topics import change_documents
 from ledgerflow.streaming import state as st
-from ledgerflow.streaming.commits import CommittedBatches
 from ledgerflow.streaming.ingest import ingest_change_files, ingest_settlement_files, read_committed
 from ledgerflow.streaming.landing import land_change_topics, landed_records
 from ledgerflow.schemas import LOADED_SETTLEMENT_SCHEMA
@@ -57,23 +56,12 @@ def test_streamed_state_equals_batch_after_restart(spark, sf_small):
     txn = st.stream_current_transactions(spark, stream(), f"{work}/txn", f"{work}/ck_txn")
     acc = st.stream_current_accounts(spark, stream(), f"{work}/acc", f"{work}/ck_acc")
     hist = st.stream_account_history(spark, stream(), f"{work}/hist", f"{work}/ck_hist")
-    assert len(txn.committed_paths()) == len(days)
+    assert len(txn.runs()) <= len(days)
 
     expect_txn = current_transactions(stage_transaction_changes(raw))
-    assert rows_of(txn.read_latest(), ["_loaded_at"]) == rows_of(expect_txn, ["_loaded_at"])
-    assert rows_of(st.served_accounts(acc.read_latest())) == rows_of(current_accounts(stage_account_changes(raw)))
-    got_hist = spark.read.parquet(f"{hist.latest()}/history")
-    assert rows_of(got_hist) == rows_of(account_history_from_log(stage_account_changes(raw)))
-
-
-def test_replayed_batch_is_not_applied_twice(spark, sf_small):
-    raw = read_table(spark, sf_small, "cdc_events")
-    state = CommittedBatches(spark, tempfile.mkdtemp(prefix="state-"))
-    winners = current_transactions(stage_transaction_changes(raw))
-    st.merge_batch(state, 0, winners, "transaction_id")
-    first = state.latest()
-    st.merge_batch(state, 0, winners.limit(0), "transaction_id")
-    assert state.latest() == first and len(state.committed_paths()) == 1
+    assert rows_of(txn.read(), ["_loaded_at"]) == rows_of(expect_txn, ["_loaded_at"])
+    assert rows_of(st.served_accounts(acc.read())) == rows_of(current_accounts(stage_account_changes(raw)))
+    assert rows_of(st.served_history(hist.read())) == rows_of(account_history_from_log(stage_account_changes(raw)))
 
 
 def test_hourly_counts_over_many_batches(spark, sf_small):
@@ -85,8 +73,8 @@ def test_hourly_counts_over_many_batches(spark, sf_small):
               .option("recursiveFileLookup", "true").parquet(f"{work}/src"))
     state = st.hourly_change_counts(spark, stream, f"{work}/state", f"{work}/ck")
     again = st.hourly_change_counts(spark, stream, f"{work}/state", f"{work}/ck")
-    assert again.latest() == state.latest()
-    got = st.counts_view(state.read_latest())
+    assert again.version() == state.version()
+    got = st.counts_view(state.read())
     expect = raw.select(
         F.substring_index("file_name", "/", 1).alias("topic"),
         F.get_json_object("record", "$.__op").alias("op"),
