@@ -10,6 +10,7 @@ from ledgerflow.functions.money import div0, processor_fee
 from ledgerflow.functions.keys import version_key
 from ledgerflow.functions.time import (
     as_of_date,
+    first_run_after,
     runs_after,
     epoch_ms_to_utc,
     instant_to_utc,
@@ -26,6 +27,7 @@ __all__ = [
     "div0",
     "epoch_ms_to_utc",
     "field",
+    "first_run_after",
     "flag",
     "instant_to_utc",
     "parse_document",

@@ -72,14 +72,20 @@ def utc_micros(wallclock: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", _epoch_ntz(), _col(wallclock))
 
 
+def first_run_after(instant: Column | str, first_run: dt.datetime, every: dt.timedelta) -> Column:
+    """Index of the first of the evenly spaced runs ``first_run + k * every``
+    that starts strictly after ``instant``."""
+    first_us = int(first_run.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    since = F.unix_micros(_col(instant)) - F.lit(first_us)
+    k = F.floor(since / F.lit(int(every.total_seconds()) * 1_000_000)) + 1
+    return F.when(since < 0, F.lit(0)).otherwise(k).cast("int")
+
+
 def runs_after(instant: Column | str, first_run: dt.datetime, every: dt.timedelta, runs: int) -> Column:
     """Indices of the evenly spaced runs ``first_run + k * every`` (k < runs)
     that start strictly after ``instant``: a suffix of the run list, as an
     array to explode (empty when every run started before it)."""
-    first_us = int(first_run.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
-    step_us = int(every.total_seconds()) * 1_000_000
-    since = F.unix_micros(_col(instant)) - F.lit(first_us)
-    k0 = F.when(since < 0, F.lit(0)).otherwise(F.floor(since / F.lit(step_us)) + 1).cast("int")
+    k0 = first_run_after(instant, first_run, every)
     return F.when(k0 <= runs - 1, F.sequence(k0, F.lit(runs - 1))).otherwise(F.array().cast("array<int>"))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -46,3 +46,25 @@ def dedupe_changes(
 ) -> DataFrame:
     """One row per (key, sequence): the copy in the last file and row wins."""
     return latest_by_key(changes, [*keys, sequence], tiebreak)
+
+
+def latest_per_run(changes: DataFrame, keys: Sequence[str], order: Sequence[str], then_earliest: Sequence[str],
+                   first_run: Column, runs: int, run: str) -> DataFrame:
+    """Per key and run, the row that :func:`latest_by_key` picks among those the
+    run sees; ``run`` names the column with its number, from 0.
+
+    ``first_run`` is the number of the first run that sees a row; all later ones
+    see it too.  One row per key and first run is kept and then carried forward
+    until a later one beats it, so changes aren't copied to every run."""
+    first = f"{run}_first"
+    seen = changes.withColumn(first, first_run).where(F.col(first) < runs)
+    best = latest_by_key(seen, [first, *keys], order, then_earliest)
+    # Structs compare field by field, nulls lowest.
+    rank = F.struct(*order, *[(-F.unix_micros(c)).alias(f"early_{c}") for c in then_earliest])
+    by_run = Window.partitionBy(*keys).orderBy(first)
+    best = best.withColumn("_rank", rank).withColumn(
+        "_beaten", F.max("_rank").over(by_run.rowsBetween(Window.unboundedPreceding, -1)))
+    best = best.where(F.col("_beaten").isNull() | (F.col("_rank") > F.col("_beaten")))
+    last = F.coalesce(F.lead(first).over(by_run), F.lit(runs)) - 1
+    carried = best.withColumn("_last", last).withColumn(run, F.explode(F.sequence(first, "_last")))
+    return carried.drop(first, "_rank", "_beaten", "_last")

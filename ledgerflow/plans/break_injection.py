@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import processor_fee
@@ -25,7 +25,8 @@ from ledgerflow.schemas import (
     ORPHAN_SETTLEMENT,
     STATUS_MISMATCH,
 )
-from ledgerflow.session import new_work_dir
+from ledgerflow.session import new_work_dir, store_table
+from ledgerflow.streaming.landing import Files
 
 # Injection rates: per captured row one draw picks at most one break.
 RATES = {
@@ -121,17 +122,55 @@ def inject_breaks(extract: DataFrame, seed: int = DEFAULT_SEED) -> tuple[DataFra
     return feed, key
 
 
-def write_feed(feed: DataFrame, answer_key: DataFrame, root: str) -> tuple[str, str]:
+def write_answer_key(answer_key: DataFrame, dates: DataFrame, root: str) -> None:
+    """Write ``dt=<date>/expected_breaks.json`` below ``root`` for each of
+    ``dates`` (``batch_date``): one indented JSON array with an object per break
+    of that day, an empty one if there is none.
+
+    A day's document is written line by line in one task, never held whole."""
+    item = F.struct("transaction_id", "expected_break")
+    last = F.lead("expected_break").over(Window.partitionBy("batch_date").orderBy("transaction_id", "expected_break")).isNull()
+    text = F.regexp_replace(F.to_json(item, {"pretty": "true"}), "(?m)^", "  ")
+    objects = answer_key.select("batch_date", F.lit(1).alias("part"), "transaction_id",
+                                F.concat(text, F.when(last, "").otherwise(",")).alias("line"))
+    brackets = dates.select("batch_date").distinct().select(
+        "batch_date", F.inline(F.array(*[F.struct(F.lit(part).alias("part"), F.lit(None).cast("string").alias("transaction_id"),
+                                                  F.lit(line).alias("line")) for part, line in ((0, "["), (2, "]"))])))
+    lines = objects.unionByName(brackets).withColumn("dt", F.col("batch_date").cast("string"))
+    staging = f"{root}/_staging"
+    (lines.repartition("dt").sortWithinPartitions("dt", "part", "transaction_id").select("line", "dt")
+     .write.partitionBy("dt").text(staging))
+    files = Files(answer_key.sparkSession, root)
+    for written in files.glob(f"{staging}/dt=*/part-*"):  # one per day
+        files.move(written, f"{root}/{written.split('/')[-2]}/expected_breaks.json")
+
+
+def read_answer_key(spark: SparkSession, root: str) -> DataFrame:
+    """The breaks in the documents below ``root``, each with its ``batch_date``."""
+    schema = "transaction_id STRING, expected_break STRING, dt DATE"
+    return spark.read.schema(schema).option("multiLine", True).json(root).withColumnRenamed("dt", "batch_date")
+
+
+def answer_key_beside_feed(answer_key: DataFrame, feed: DataFrame, extract: DataFrame) -> DataFrame:
+    """Each expected break with the feed's rows and amount for its transaction
+    and the ledger's amount."""
+    fed = feed.groupBy(F.col("transaction_id").alias("fed_id")).agg(
+        F.count(F.lit(1)).alias("feed_rows"), F.sum("amount").alias("feed_amount"))
+    ledger = extract.select(F.col("transaction_id").alias("ledger_id"), F.col("amount").alias("ledger_amount"))
+    both = answer_key.join(fed, F.col("transaction_id").eqNullSafe(F.col("fed_id")), "left")
+    both = both.join(ledger, F.col("transaction_id").eqNullSafe(F.col("ledger_id")), "left")
+    return both.select("batch_date", "transaction_id", "expected_break",
+                       F.coalesce("feed_rows", F.lit(0)).cast("bigint").alias("feed_rows"), "feed_amount", "ledger_amount")
+
+
+def write_feed(feed: DataFrame, answer_key: DataFrame, root: str, dates: DataFrame | None = None) -> tuple[str, str]:
     """Write one CSV file with a header per ``dt=<batch date>`` folder, in
-    the seven-column settlement file layout, and the answer key as JSON
-    lines per batch date.  Each date's rows are written by one task, so a
-    folder holds one file."""
+    the seven-column settlement file layout, and the answer key as one document
+    per batch date of ``dates`` (default: those with a break)."""
     feed_path, key_path = f"{root}/settlements", f"{root}/ground_truth"
     (feed.select(*FEED_COLUMNS, F.col("batch_date").cast("string").alias("dt"))
      .repartition("dt").write.partitionBy("dt").option("header", True).csv(feed_path))
-    (answer_key.select("transaction_id", "expected_break", "batch_date",
-                       F.col("batch_date").cast("string").alias("dt"))
-     .repartition("dt").write.partitionBy("dt").json(key_path))
+    write_answer_key(answer_key, answer_key if dates is None else dates, key_path)
     return feed_path, key_path
 
 
@@ -180,11 +219,19 @@ def inject_settlement_breaks_job(spark: SparkSession, data_dir: str) -> DataFram
     return feed
 
 
+def answer_key_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The injected breaks as read back from their daily answer keys."""
+    extract = ledger_extract(store_table(spark, current_transactions_from(spark, data_dir), "current_transactions"))
+    feed, key = inject_breaks(extract)
+    _, key_path = write_feed(feed, key, new_work_dir(spark, "answer_key_files"), extract)
+    return answer_key_beside_feed(read_answer_key(spark, key_path), feed, extract)
+
+
 def score_break_detection_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the reconciliation on an injected feed."""
-    txns = current_transactions_from(spark, data_dir)
+    txns = store_table(spark, current_transactions_from(spark, data_dir), "current_transactions")
     feed, key = inject_breaks(ledger_extract(txns))
-    settlements = as_settlements(feed)
+    settlements = store_table(spark, as_settlements(feed), "injected_feed")
     as_of = F.date_add(settlements.select(F.max("batch_date")).scalar(), 1)
     return score_detection(reconcile(txns, settlements, as_of, 1), key)
 

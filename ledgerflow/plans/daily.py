@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.functions import runs_after, utc_instant
+from ledgerflow.functions import first_run_after, runs_after, utc_instant
 from ledgerflow.operators.checks import freshness
+from ledgerflow.operators.latest import latest_per_run
 from ledgerflow.plans.history import polling_runs, replay_polling_history
 from ledgerflow.plans.quality import (
     Models,
@@ -29,7 +29,7 @@ from ledgerflow.plans.quality import (
 )
 from ledgerflow.plans.reconciliation import daily_scorecard, reconcile
 from ledgerflow.plans.staging import stage_settlements, stage_transaction_changes
-from ledgerflow.plans.state import current_transactions
+from ledgerflow.plans.state import LOG_ORDER, current_transactions, ledger_rows
 from ledgerflow.session import new_work_dir
 from ledgerflow.sources.sinks import publish
 from ledgerflow.sources.tables import read_cdc_events, read_settlements
@@ -117,8 +117,8 @@ def daily_close(spark: SparkSession, raw_changes: DataFrame, raw_settlements: Da
                 target: str = "prod") -> DataFrame:
     """Run the daily close and return one status row per step.
 
-    Readiness of yesterday's batch, freshness, the model build (staging as
-    views, marts stored as tables), every data check and the break-rate
+    Readiness of yesterday's batch, freshness, the model build (published as
+    views and tables), every data check and the break-rate
     gate.  A failed readiness or a freshness error skips every later step.
     Only per-step verdict counts reach the driver.
     """
@@ -145,13 +145,9 @@ def daily_close(spark: SparkSession, raw_changes: DataFrame, raw_settlements: Da
         return _step_rows(spark, steps)
 
     models = Models(changes, settlements, as_of=run_date)
-    # Staging is published as views; every later step reads them, so the
-    # run keeps them persisted (memory, spilling to disk) until it ends.
-    cached = []
+    # Every later step reads the published rows, so the raw changes are parsed once.
     for view in ("stage_account_changes", "stage_transaction_changes", "stage_settlements"):
-        df = getattr(models, view).persist(StorageLevel.MEMORY_AND_DISK)
-        models.replace(view, publish(df, view, "staging", target, publish_dir, "view"))
-        cached.append(df)
+        models.replace(view, publish(getattr(models, view), view, "staging", target, publish_dir, "view"))
     for mart in ("current_accounts", "current_transactions", "account_history_from_log",
                  "reconcile_transactions", "daily_reconciliation_scorecard"):
         models.replace(mart, publish(getattr(models, mart), mart, "marts", target, publish_dir))
@@ -175,8 +171,6 @@ def daily_close(spark: SparkSession, raw_changes: DataFrame, raw_settlements: Da
     steps += [(name, "fail" if n else "pass", n) for name, n in checks]
     gate = break_rate_gate(spark, models.daily_reconciliation_scorecard, batch).first()
     steps.append(("break_rate_gate", "pass" if gate["passed"] else "fail", 0 if gate["passed"] else 1))
-    for df in cached:
-        df.unpersist()
     return _step_rows(spark, steps)
 
 
@@ -208,18 +202,41 @@ def visible_per_run(rows: DataFrame, first: dt.date, last: dt.date) -> DataFrame
     return rows.withColumn("_run", k).withColumn("run_date", F.date_add(F.lit(first), F.col("_run"))).drop("_run")
 
 
+def reconcile_runs(raw_changes: DataFrame, raw_settlements: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    """The reconciliation of every run date, told apart by ``run_date``.
+
+    A transaction's state is carried from the run that first saw it to the next
+    that saw a newer one; all runs are worked in one plan."""
+    n = (last - first).days + 1
+    first_seen = first_run_after("loaded_at", run_time(first), dt.timedelta(days=1))
+    latest = latest_per_run(stage_transaction_changes(raw_changes), ["transaction_id"], LOG_ORDER, ["loaded_at"],
+                            first_seen, n, "run")
+    txns = ledger_rows(latest.withColumn("run_date", F.date_add(F.lit(first), F.col("run"))), by=["run_date"])
+    sets = visible_per_run(stage_settlements(raw_settlements), first, last)
+    return reconcile(txns, sets, F.col("run_date"), 1, by=["run_date"])
+
+
+def break_aging(runs: DataFrame, last: dt.date) -> DataFrame:
+    """How long each break stayed open, from reconciliations by ``run_date``.
+
+    One row per unbroken series of run dates that report the same break of a
+    transaction; a break that returns, or changes its type, starts a new row."""
+    same = ["transaction_id", "break_type"]
+    # A break has at most one row per run.
+    place = F.row_number().over(Window.partitionBy(*same).orderBy("run_date"))
+    breaks = runs.where("is_break").withColumn("series", F.date_sub("run_date", place))
+    return breaks.groupBy(*same, "series").agg(
+        F.min("run_date").alias("first_run"), F.max("run_date").alias("last_run"),
+        F.count(F.lit(1)).alias("days_open"), (F.max("run_date") == F.lit(last)).alias("is_open"),
+        F.max_by("business_date", "run_date").alias("business_date"),
+        F.max_by("amount_at_risk", "run_date").alias("amount_at_risk")).drop("series")
+
+
 def rolling_reconciliation(spark: SparkSession, raw_changes: DataFrame, raw_settlements: DataFrame,
                            first: dt.date, last: dt.date) -> DataFrame:
-    """Replay the daily close for every run date in one plan.
-
-    Rows are copied to each run that saw them and every run is an
-    independent reconciliation keyed by ``run_date``: the runs execute in
-    parallel rather than one after another."""
+    """Replay the daily close for every run date in one plan."""
     runs = date_range(spark, first, last, "run_date")
-    txns = current_transactions(visible_per_run(stage_transaction_changes(raw_changes), first, last),
-                                by=["run_date"])
-    sets = visible_per_run(stage_settlements(raw_settlements), first, last)
-    recon = reconcile(txns, sets, F.col("run_date"), 1, by=["run_date"])
+    recon = reconcile_runs(raw_changes, raw_settlements, first, last)
     card = daily_scorecard(recon, by=["run_date"]).where(
         F.col("business_date") == F.date_sub("run_date", 1))
     # One row per replayed day: a proven small side.
@@ -291,6 +308,12 @@ def rolling_reconciliation_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                   *ROLLING_RUNS)
 
 
+def break_aging_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age of every break over the daily runs from 2026-02-01 through 2026-02-15."""
+    runs = reconcile_runs(read_cdc_events(spark, data_dir), read_settlements(spark, data_dir), *ROLLING_RUNS)
+    return break_aging(runs, ROLLING_RUNS[1])
+
+
 def break_status_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome changes between the runs of 2026-02-12 and 2026-02-13."""
     return break_status_changes(read_cdc_events(spark, data_dir), read_settlements(spark, data_dir),

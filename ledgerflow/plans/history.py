@@ -8,11 +8,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions import runs_after, utc_wallclock
+from ledgerflow.functions import first_run_after, utc_wallclock
 from ledgerflow.operators.asof import asof_join
 from ledgerflow.operators.scd2 import poll_snapshot_rows, scd2_from_changes
 from ledgerflow.plans.staging import STAGED_ACCOUNTS_SQL, sql_with, stage_account_changes
-from ledgerflow.operators.latest import latest_by_key
+from ledgerflow.operators.latest import latest_per_run
 from ledgerflow.operators.ordered import neighbour_values
 from ledgerflow.plans.state import LOG_ORDER, current_transactions_from, live_transactions
 from ledgerflow.schemas import ACCOUNT_HISTORY_COLUMNS, CURRENT_ACCOUNT_COLUMNS
@@ -61,23 +61,21 @@ def polling_runs(first: dt.datetime = POLL_FIRST_RUN, last: dt.datetime = POLL_L
     return runs
 
 
-def _runs_seeing(loaded_at: str, runs: list[dt.datetime]):
-    """Indices of the runs that see a row (it loaded before they started);
-    runs must be evenly spaced.  Each row is copied to those runs by an
-    ``explode``, with no join against the run list."""
+def _first_run_seeing(loaded_at: str, runs: list[dt.datetime]):
+    """Index of the first run that sees a row (it loaded before the run
+    started); runs must be evenly spaced."""
     every = runs[1] - runs[0] if len(runs) > 1 else dt.timedelta(days=1)
     if any(b - a != every for a, b in zip(runs, runs[1:])):
         raise ValueError("polling runs must be evenly spaced")
-    return runs_after(loaded_at, runs[0], every, len(runs))
+    return first_run_after(loaded_at, runs[0], every)
 
 
 def polls_by_run(spark: SparkSession, account_changes: DataFrame, runs: list[dt.datetime],
                  path: str) -> DataFrame:
     """Current accounts as each run would poll them (changes loaded before
-    the run), computed in one pass and stored partitioned by run index.
-    Each change is copied to the runs that see it."""
-    seen = account_changes.withColumn("run", F.explode(_runs_seeing("loaded_at", runs)))
-    polled = latest_by_key(seen, ["run", "account_id"], LOG_ORDER, ["loaded_at"])
+    the run), computed in one pass and stored partitioned by run index."""
+    polled = latest_per_run(account_changes, ["account_id"], LOG_ORDER, ["loaded_at"],
+                            _first_run_seeing("loaded_at", runs), len(runs), "run")
     polled.where(~F.col("is_deleted")).select("run", *CURRENT_ACCOUNT_COLUMNS).write.partitionBy("run").parquet(path)
     return spark.read.parquet(path)
 
@@ -126,8 +124,8 @@ def replay_polling_history(spark: SparkSession, account_changes: DataFrame,
     at most one row per run, so no account's rows grow with its changes.
     """
     run_times = F.array(*[utc_wallclock(r) for r in runs])
-    seen = account_changes.withColumn("run", F.explode(_runs_seeing("loaded_at", runs)))
-    polls = (latest_by_key(seen, ["run", "account_id"], LOG_ORDER, ["loaded_at"])
+    polls = (latest_per_run(account_changes, ["account_id"], LOG_ORDER, ["loaded_at"],
+                            _first_run_seeing("loaded_at", runs), len(runs), "run")
              .where(~F.col("is_deleted")).select("run", *CURRENT_ACCOUNT_COLUMNS)
              .repartition("account_id"))
     by_account = Window.partitionBy("account_id").orderBy("run")

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions import utc_date, utc_instant, utc_wallclock
 from ledgerflow.operators.merge import merge_changes, upsert_newer
-from ledgerflow.plans.staging import STAGED_TRANSACTIONS_SQL, sql_with, stage_transaction_changes
-from ledgerflow.plans.state import CURRENT_TRANSACTIONS_CTES, current_transactions, live_transactions, sql_latest
+from ledgerflow.plans.staging import sql_with, stage_transaction_changes
+from ledgerflow.plans.state import CURRENT_TRANSACTIONS_CTES, current_transactions, live_transactions
 from ledgerflow.session import store_table
 from ledgerflow.schemas import TRANSACTION_FIELDS
 from ledgerflow.session import new_work_dir
@@ -48,7 +48,8 @@ def merge_transactions(target: DataFrame | None, changes: DataFrame,
 
 def stage_by_load_date(spark: SparkSession, raw: DataFrame, job: str, extra_fields=None) -> DataFrame:
     """Stage transaction changes once and store them partitioned by UTC
-    load date, so each run's load-time filter prunes whole partitions."""
+    load date.  The upper bound of :func:`loaded_before` prunes whole partitions;
+    a lower bound on the load time skips row groups."""
     path = new_work_dir(spark, job) + "/staged"
     (stage_transaction_changes(raw, extra_fields)
      .withColumn("load_date", utc_date("loaded_at"))
@@ -205,41 +206,6 @@ def snapshot_to_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) ----------------------------------------------------
 
-def _sql_merge(cutoff: str, extra: str = "") -> list[tuple[str, str]]:
-    staged = STAGED_TRANSACTIONS_SQL
-    if extra:
-        staged = staged.replace("  record->>'__op' AS cdc_op,", f"  {extra},\n  record->>'__op' AS cdc_op,")
-    cols = ("transaction_id, account_id, amount, currency, status, merchant_category, created_at, "
-            "created_at::DATE AS transaction_date, updated_at, is_deleted, cdc_lsn, loaded_at AS _loaded_at")
-    return [
-        ("staged", staged),
-        ("target", sql_latest(f"(SELECT * FROM staged WHERE loaded_at < TIMESTAMPTZ '{cutoff}+00')",
-                              "transaction_id", cols)),
-        ("recent", """
-SELECT * FROM staged
-WHERE (SELECT max(_loaded_at) FROM target) IS NULL
-   OR loaded_at > (SELECT max(_loaded_at) FROM target) - INTERVAL 1 HOUR"""),
-        ("winners", sql_latest("recent", "transaction_id", cols + (", channel" if extra else ""))),
-        ("accepted", """
-SELECT w.* FROM winners w
-WHERE NOT EXISTS (SELECT 1 FROM target t WHERE t.transaction_id IS NOT DISTINCT FROM w.transaction_id
-                  AND coalesce(t.cdc_lsn >= w.cdc_lsn, w.cdc_lsn IS NULL))"""),
-    ]
-
-
-MERGE_TRANSACTIONS_INCREMENTAL_SQL = sql_with(_sql_merge("2026-02-08 00:00:00"), """
-SELECT * FROM target t
-WHERE NOT EXISTS (SELECT 1 FROM accepted a WHERE a.transaction_id IS NOT DISTINCT FROM t.transaction_id)
-UNION ALL
-SELECT * FROM accepted""")
-
-MERGE_WITH_NEW_COLUMNS_SQL = sql_with(
-    _sql_merge("2026-02-09 00:00:00", "record->>'channel' AS channel"), """
-SELECT *, NULL::VARCHAR AS channel FROM target t
-WHERE NOT EXISTS (SELECT 1 FROM accepted a WHERE a.transaction_id IS NOT DISTINCT FROM t.transaction_id)
-UNION ALL
-SELECT * FROM accepted""")
-
 SNAPSHOT_TO_CHANGES_SQL = sql_with(CURRENT_TRANSACTIONS_CTES, """
 SELECT transaction_id, account_id, amount, currency, status, merchant_category, created_at, updated_at,
        'r' AS cdc_op, 0::BIGINT AS cdc_lsn, TIMESTAMP '2026-02-15 12:00:00' AS cdc_source_ts,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.plans.quality import Models
 from ledgerflow.plans.staging import STAGED_SETTLEMENTS_SQL, STAGED_TRANSACTIONS_SQL, sql_with
-from ledgerflow.plans.state import CURRENT_ACCOUNTS_CTES, CURRENT_TRANSACTIONS_CTES, current_transactions, live_transactions
+from ledgerflow.plans.state import CURRENT_TRANSACTIONS_CTES, current_transactions, live_transactions
 from ledgerflow.schemas import ORPHAN_SETTLEMENT
 
 # Percentile sketches: relative rank error 1/accuracy, well inside 1%.
@@ -268,22 +268,6 @@ SELECT transaction_date, status, currency, count(*)::BIGINT AS transactions,
 FROM current_transactions WHERE NOT is_deleted
 GROUP BY transaction_date, status, currency""")
 
-ACCOUNT_TRANSACTION_SUMMARY_SQL = sql_with(CURRENT_TRANSACTIONS_CTES + CURRENT_ACCOUNTS_CTES + [
-    ("per_account", """
-SELECT account_id, count(*) AS transactions,
-       sum(amount) FILTER (WHERE status = 'succeeded') AS succeeded_amount,
-       sum(amount) FILTER (WHERE status = 'refunded') AS refunded_amount,
-       min(created_at) AS first_created_at, max(created_at) AS last_created_at
-FROM current_transactions WHERE NOT is_deleted GROUP BY account_id"""),
-], """
-SELECT coalesce(a.account_id, p.account_id) AS account_id, a.tier, a.status,
-       coalesce(p.transactions, 0)::BIGINT AS transactions,
-       coalesce(p.succeeded_amount, 0)::DECIMAL(22,2) AS succeeded_amount,
-       coalesce(p.refunded_amount, 0)::DECIMAL(22,2) AS refunded_amount,
-       p.first_created_at, p.last_created_at
-FROM current_accounts a FULL OUTER JOIN per_account p ON a.account_id = p.account_id""")
-
-
 HARD_DELETED_TRANSACTIONS_SQL = sql_with([
     ("staged_transactions", STAGED_TRANSACTIONS_SQL),
     ("staged_settlements", STAGED_SETTLEMENTS_SQL),

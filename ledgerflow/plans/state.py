@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators.latest import latest_by_key
 from ledgerflow.plans.staging import (
-    STAGED_ACCOUNTS_SQL,
     STAGED_TRANSACTIONS_SQL,
     sql_with,
     stage_account_changes,
@@ -32,12 +31,15 @@ LOG_ORDER = ["cdc_lsn", "file_name", "file_row_number"]
 
 
 def current_transactions(changes: DataFrame, extra_columns: list[str] | None = None,
-                         by: Sequence[str] = ()) -> DataFrame:
+                         order: Sequence[str] = LOG_ORDER) -> DataFrame:
     """One row per transaction_id from staged transaction changes; deletes
     kept with ``is_deleted`` true.  Adds ``transaction_date`` (UTC date of
-    ``created_at``) and ``_loaded_at`` (load time of the winning row).
-    ``by`` columns split the changes into independent tables."""
-    latest = latest_by_key(changes, [*by, "transaction_id"], LOG_ORDER, ["loaded_at"])
+    ``created_at``) and ``_loaded_at`` (load time of the winning row)."""
+    return ledger_rows(latest_by_key(changes, ["transaction_id"], order, ["loaded_at"]), extra_columns)
+
+
+def ledger_rows(latest: DataFrame, extra_columns: list[str] | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """Winning changes as rows of the current-transactions table."""
     return latest.select(
         *by,
         *CURRENT_TRANSACTION_COLUMNS[:7],
@@ -103,13 +105,5 @@ CURRENT_TRANSACTIONS_CTES = [
         "transaction_id, account_id, amount, currency, status, merchant_category, created_at, "
         "created_at::DATE AS transaction_date, updated_at, is_deleted, cdc_lsn, loaded_at AS _loaded_at")),
 ]
-CURRENT_ACCOUNTS_CTES = [
-    ("staged_accounts", STAGED_ACCOUNTS_SQL),
-    ("latest_accounts", sql_latest("staged_accounts", "account_id", "*")),
-    ("current_accounts", """
-SELECT account_id, customer_name, email, country, tier, status, created_at, updated_at, cdc_lsn
-FROM latest_accounts WHERE NOT is_deleted"""),
-]
 
 CURRENT_TRANSACTIONS_SQL = sql_with(CURRENT_TRANSACTIONS_CTES, "SELECT * FROM current_transactions")
-CURRENT_ACCOUNTS_SQL = sql_with(CURRENT_ACCOUNTS_CTES, "SELECT * FROM current_accounts")

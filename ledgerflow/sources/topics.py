@@ -24,11 +24,12 @@ def decode_change_topics(records: DataFrame, pattern: str = CHANGE_TOPIC_PATTERN
     return records.where(F.col("topic").rlike(f"^(?:{pattern})$") & F.col("record_value").isNotNull())
 
 
-def unwrap_envelope(records: DataFrame) -> DataFrame:
+def unwrap_envelope(records: DataFrame, with_offset: bool = False) -> DataFrame:
     """One flat document per change: the after image (the before image for
     a delete) plus ``__op``, ``__table``, ``__lsn``, ``__source_ts_ms`` and
     ``__deleted`` ('true' for a delete, else 'false').  Adds ``dt`` and
-    ``hr``, the UTC date and hour of the record time."""
+    ``hr``, the UTC date and hour of the record time.  ``with_offset`` adds
+    ``__offset``, the broker's offset."""
     v = F.col("record_value")
     op = F.get_json_object(v, "$.op")
     image = F.when(op == "d", F.get_json_object(v, "$.before")).otherwise(F.get_json_object(v, "$.after"))
@@ -38,6 +39,7 @@ def unwrap_envelope(records: DataFrame) -> DataFrame:
         F.get_json_object(v, "$.source.lsn").cast("bigint").alias("__lsn"),
         F.get_json_object(v, "$.source.ts_ms").cast("bigint").alias("__source_ts_ms"),
         F.when(op == "d", F.lit("true")).otherwise(F.lit("false")).alias("__deleted"),
+        *([F.col("kafka_offset").alias("__offset")] if with_offset else []),
     ))
     # Splice the change fields into the image object: drop its closing
     # brace and the opening brace of the metadata object.
@@ -53,6 +55,6 @@ def unwrap_envelope(records: DataFrame) -> DataFrame:
     )
 
 
-def change_documents(records: DataFrame, pattern: str = CHANGE_TOPIC_PATTERN) -> DataFrame:
+def change_documents(records: DataFrame, pattern: str = CHANGE_TOPIC_PATTERN, with_offset: bool = False) -> DataFrame:
     """Selected topics flattened to landed documents."""
-    return unwrap_envelope(decode_change_topics(records, pattern))
+    return unwrap_envelope(decode_change_topics(records, pattern), with_offset)

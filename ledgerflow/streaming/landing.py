@@ -24,7 +24,9 @@ from ledgerflow.sources.topics import change_documents
 MAX_RECORDS_PER_FILE = 1000
 
 
-class _Fs:
+class Files:
+    """Files and folders on whatever store a path names."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.Path = spark._jvm.org.apache.hadoop.fs.Path
         self.fs = self.Path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -48,7 +50,7 @@ class _Fs:
 
 def land_batch(spark: SparkSession, docs: DataFrame, batch_id: int, root: str) -> None:
     """Land one batch of flattened documents below ``root`` exactly once."""
-    fs = _Fs(spark, root)
+    fs = Files(spark, root)
     tag = f"{batch_id:012d}"
     if fs.exists(f"{root}/_log/{tag}"):
         return
@@ -72,10 +74,11 @@ def land_batch(spark: SparkSession, docs: DataFrame, batch_id: int, root: str) -
 
 
 def land_change_topics(spark: SparkSession, records: DataFrame, root: str, checkpoint: str,
-                       pattern: str = CHANGE_TOPIC_PATTERN, available_now: bool = True) -> None:
+                       pattern: str = CHANGE_TOPIC_PATTERN, available_now: bool = True, with_offset: bool = False) -> None:
     """Stream broker records (a streaming DataFrame with the broker's
-    columns) into landed JSON-lines files below ``root``."""
-    docs = change_documents(records, pattern)
+    columns) into landed JSON-lines files below ``root``.  ``with_offset`` keeps
+    the broker's offset in each document, as ``__offset``."""
+    docs = change_documents(records, pattern, with_offset)
     writer = (docs.writeStream.foreachBatch(lambda df, bid: land_batch(spark, df, bid, root))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="60 seconds")

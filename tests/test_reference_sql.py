@@ -29,11 +29,9 @@ CASES = [
     (staging.stage_transaction_changes_job, staging.STAGE_TRANSACTION_CHANGES_SQL),
     (staging.stage_settlements_job, staging.STAGE_SETTLEMENTS_SQL),
     (state.current_transactions_job, state.CURRENT_TRANSACTIONS_SQL),
-    (state.current_accounts_job, state.CURRENT_ACCOUNTS_SQL),
     (history.account_history_by_polling_job, history.ACCOUNT_HISTORY_BY_POLLING_SQL),
     (quality.processor_fee_audit_job, quality.PROCESSOR_FEE_AUDIT_SQL),
     (reports.daily_transaction_summary_job, reports.DAILY_TRANSACTION_SUMMARY_SQL),
-    (reports.account_transaction_summary_job, reports.ACCOUNT_TRANSACTION_SUMMARY_SQL),
     (reports.hard_deleted_transactions_job, reports.HARD_DELETED_TRANSACTIONS_SQL),
     (reports.settlement_file_inventory_job, reports.SETTLEMENT_FILE_INVENTORY_SQL),
     (reports.daily_settlement_totals_job, reports.DAILY_SETTLEMENT_TOTALS_SQL),
@@ -43,14 +41,11 @@ CASES = [
     (monitoring.out_of_order_arrivals_job, monitoring.OUT_OF_ORDER_ARRIVALS_SQL),
     (monitoring.record_field_inventory_job, monitoring.RECORD_FIELD_INVENTORY_SQL),
     (monitoring.transaction_status_transitions_job, monitoring.TRANSACTION_STATUS_TRANSITIONS_SQL),
-    (merging.merge_transactions_incremental_job, merging.MERGE_TRANSACTIONS_INCREMENTAL_SQL),
-    (merging.merge_with_new_columns_job, merging.MERGE_WITH_NEW_COLUMNS_SQL),
     (merging.snapshot_to_changes_job, merging.SNAPSHOT_TO_CHANGES_SQL),
     (daily.source_freshness_job, daily.SOURCE_FRESHNESS_SQL),
     (daily.settlement_batch_ready_job, daily.SETTLEMENT_BATCH_READY_SQL),
     (break_injection.ledger_extract_job, break_injection.LEDGER_EXTRACT_SQL),
     (streaming_jobs.stream_current_transactions_job, state.CURRENT_TRANSACTIONS_SQL),
-    (streaming_jobs.stream_current_accounts_job, state.CURRENT_ACCOUNTS_SQL),
     (streaming_jobs.hourly_change_counts_job, streaming_state.HOURLY_CHANGE_COUNTS_SQL),
 ]
 
