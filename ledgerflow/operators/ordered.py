@@ -16,12 +16,12 @@ Rows with a null order sort last, as in ``asc_nulls_last``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.skew import hot_keys
+from ledgerflow.operators.skew import hot_keys, join_hint
 from ledgerflow.session import store_table
 
 CHUNK = "_chunk"
@@ -31,19 +31,19 @@ CHUNKS = 64
 
 
 def chunk_hot_keys(df: DataFrame, key: str, order: str, hot: DataFrame,
-                   chunks: int = CHUNKS) -> DataFrame:
+                   chunks: int = CHUNKS, hint: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Add ``_chunk`` (0 for keys that are not hot; for hot keys, how many of
     the key's quantile boundaries lie at or below the row's order, so
     chunks follow the order; ``chunks`` for a null order) and ``_hot``."""
+    hint = hint or join_hint(hot)
     probs = [i / chunks for i in range(1, chunks)]
     bounds = (
-        df.join(F.broadcast(hot.select(key)), key, "left_semi")
+        df.join(hint(hot.select(key)), key, "left_semi")
         .where(F.col(order).isNotNull())
         .groupBy(key)
         .agg(F.percentile_approx(order, probs, 10_000).alias("_bounds"))
     )
-    # One row per hot key, and hot keys are bounded in number.
-    joined = df.join(F.broadcast(bounds), key, "left")
+    joined = df.join(hint(bounds), key, "left")
     is_hot = F.col("_bounds").isNotNull()
     chunk = (
         F.when(~is_hot, F.lit(0))
@@ -70,7 +70,8 @@ def neighbour_values(df: DataFrame, key: str, order: str, values: Sequence[str],
     prefix = f"{direction}_" if prefix is None else prefix
     df = store_table(df.sparkSession, df, "ordered_rows")
     hot = hot_keys(df, key, min_rows) if hot is None else hot
-    chunked = chunk_hot_keys(df, key, order, hot, chunks)
+    hint = join_hint(hot)
+    chunked = chunk_hot_keys(df, key, order, hot, chunks, hint)
     w = Window.partitionBy(key, CHUNK).orderBy(F.col(order).asc_nulls_last())
     step = F.lead if direction == "next" else F.lag
     local = chunked.select(
@@ -87,9 +88,8 @@ def neighbour_values(df: DataFrame, key: str, order: str, values: Sequence[str],
     near = edges.select(
         F.col(key).alias("_near_key"), F.col(CHUNK).alias("_near_chunk"),
         (F.lead if direction == "next" else F.lag)("_edge").over(ew).alias("_near"))
-    # One row per chunk of a hot key: bounded by hot keys times chunks.
     out = local.join(
-        F.broadcast(near),
+        hint(near),
         (F.col(key) == F.col("_near_key")) & (F.col(CHUNK) == F.col("_near_chunk")),
         "left",
     )
@@ -109,7 +109,8 @@ def later_minimum(df: DataFrame, key: str, order: str, value: str, out: str,
     greater non-null ``order`` (null for a row with a null order)."""
     df = store_table(df.sparkSession, df, "ordered_rows")
     hot = hot_keys(df, key, min_rows) if hot is None else hot
-    chunked = chunk_hot_keys(df, key, order, hot, chunks)
+    hint = join_hint(hot)
+    chunked = chunk_hot_keys(df, key, order, hot, chunks, hint)
     after = (Window.partitionBy(key, CHUNK).orderBy(F.col(order).asc_nulls_last())
              .rowsBetween(1, Window.unboundedFollowing))
     # Within a chunk: rows after this one that have a non-null order.
@@ -121,9 +122,8 @@ def later_minimum(df: DataFrame, key: str, order: str, value: str, out: str,
         F.col(key).alias("_later_key"), F.col(CHUNK).alias("_later_chunk"),
         F.min("_chunk_min").over(Window.partitionBy(key).orderBy(CHUNK)
                                  .rowsBetween(1, Window.unboundedFollowing)).alias("_later"))
-    # One row per chunk of a hot key: bounded by hot keys times chunks.
     joined = local.join(
-        F.broadcast(later),
+        hint(later),
         (F.col(key) == F.col("_later_key")) & (F.col(CHUNK) == F.col("_later_chunk")),
         "left",
     )

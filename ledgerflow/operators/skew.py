@@ -10,23 +10,30 @@ spread evenly.  Only the hottest keys are salted; the rest join unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
+# Hot keys up to which their list, and a few rows for each, are broadcast.
+BROADCAST_KEYS = 10_000
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int, max_keys: int = 1000) -> DataFrame:
-    """Keys with at least ``min_rows`` rows that hold at least one in
-    ``max_keys`` of all rows.  There cannot be more than ``max_keys`` of
-    them, so the result is safe to broadcast and leaves out no such key.
+def hot_keys(df: DataFrame, key: str, min_rows: int) -> DataFrame:
+    """Keys with at least ``min_rows`` rows: more than one task should get.
 
     ``df`` is read once to count; pass a stored table, not a long plan."""
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    all_rows = counts.select(F.sum("_rows")).scalar()
-    return counts.where(
-        (F.col("_rows") >= min_rows) & (F.col("_rows") * max_keys >= all_rows)
-    ).select(key, F.lit(True).alias("_hot"))
+    return counts.where(F.col("_rows") >= min_rows).select(key, F.lit(True).alias("_hot"))
+
+
+def join_hint(hot: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """How to join tables with a few rows for each hot key: by broadcast while
+    there are at most ``BROADCAST_KEYS`` of them, else as Spark plans it, which
+    splits skewed partitions."""
+    few = hot.limit(BROADCAST_KEYS + 1).count() <= BROADCAST_KEYS
+    return F.broadcast if few else lambda df: df
 
 
 def salt_join_sides(
@@ -41,7 +48,7 @@ def salt_join_sides(
     a bucket from a hash of ``row_id``; rows of hot keys on the small side
     are copied into every bucket.  Rows without a key match nothing and are
     dealt to all buckets too.  Join on ``[key, "_salt"]``."""
-    hot_b = F.broadcast(hot)
+    hot_b = join_hint(hot)(hot)
     big = large.join(hot_b, key, "left").select(
         *large.columns,
         F.when(F.col("_hot") | F.col(key).isNull(), F.pmod(F.xxhash64(F.col(row_id)), F.lit(buckets)))

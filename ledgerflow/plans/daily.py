@@ -147,10 +147,10 @@ def daily_close(spark: SparkSession, raw_changes: DataFrame, raw_settlements: Da
     models = Models(changes, settlements, as_of=run_date)
     # Every later step reads the published rows, so the raw changes are parsed once.
     for view in ("stage_account_changes", "stage_transaction_changes", "stage_settlements"):
-        models.replace(view, publish(getattr(models, view), view, "staging", target, publish_dir, "view"))
+        models.replace(view, publish(models.observed(view), view, "staging", target, publish_dir, "view"))
     for mart in ("current_accounts", "current_transactions", "account_history_from_log",
                  "reconcile_transactions", "daily_reconciliation_scorecard"):
-        models.replace(mart, publish(getattr(models, mart), mart, "marts", target, publish_dir))
+        models.replace(mart, publish(models.observed(mart), mart, "marts", target, publish_dir))
     runs = [r for r in polling_runs() if r <= now]
     publish(replay_polling_history(spark, models.stage_account_changes, runs),
             "account_history_by_polling", "snapshots", target, publish_dir)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import processor_fee
@@ -42,6 +42,7 @@ from ledgerflow.schemas import (
     RECONCILIATION_NOT_NULL,
     TRANSACTION_STATUSES,
 )
+from ledgerflow.session import store_table
 from ledgerflow.sources.tables import read_cdc_events, read_settlements
 
 
@@ -58,6 +59,7 @@ class Models:
         self.as_of = as_of
         self.lag_days = lag_days
         self._cache: dict[str, DataFrame] = {}
+        self.null_counts: dict[str, Observation] = {}
 
     def _get(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name not in self._cache:
@@ -105,6 +107,27 @@ class Models:
         """Use a stored table in place of the lazy plan of model ``name``."""
         self._cache[name] = df
 
+    def observed(self, name: str) -> DataFrame:
+        """Model ``name``, whose declared not-null columns are counted while the
+        caller stores it, at no extra read."""
+        columns = [column for model, column in NOT_NULL_TESTS if model == name]
+        if not columns:
+            return getattr(self, name)
+        self.null_counts[name] = Observation()
+        return getattr(self, name).observe(
+            self.null_counts[name], *[F.count_if(F.col(column).isNull()).alias(column) for column in columns])
+
+    def stored(self) -> Models:
+        """Store every model once; later ones read the stored earlier ones."""
+        for name in STORED_MODELS:
+            self.replace(name, store_table(self.raw_changes.sparkSession, self.observed(name), name))
+        return self
+
+
+# Models that declared tests read, in the order in which they build on each other.
+STORED_MODELS = ["stage_account_changes", "stage_transaction_changes", "stage_settlements", "current_transactions",
+                 "account_history_from_log", "reconcile_transactions", "daily_reconciliation_scorecard"]
+
 
 # Declared tests: (model, column).
 NOT_NULL_TESTS = [
@@ -136,14 +159,17 @@ ACCEPTED_VALUE_TESTS = [
 
 
 def not_null_violations(models: Models) -> DataFrame:
-    """Null count of every declared not-null test, one aggregate per model."""
+    """Null count of every declared not-null test: as counted when the model was
+    stored, else by one aggregate per model."""
     by_model: dict[str, list[str]] = {}
     for model, column in NOT_NULL_TESTS:
         by_model.setdefault(model, []).append(column)
-    parts = [
+    counted = [(model, column, n) for model, seen in models.null_counts.items() for column, n in seen.get.items()]
+    parts = [models.raw_changes.sparkSession.createDataFrame(counted, "model STRING, column_name STRING, null_rows BIGINT")]
+    parts += [
         null_counts(getattr(models, model), cols).select(
             F.lit(model).alias("model"), "column_name", "null_rows")
-        for model, cols in by_model.items()
+        for model, cols in by_model.items() if model not in models.null_counts
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -256,17 +282,17 @@ def fee_audit(settlements: DataFrame) -> DataFrame:
 
 def not_null_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts of the twelve declared not-null tests."""
-    return not_null_violations(Models.from_dir(spark, data_dir))
+    return not_null_violations(Models.from_dir(spark, data_dir).stored())
 
 
 def unique_key_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values repeated in the five declared unique columns."""
-    return unique_key_violations(Models.from_dir(spark, data_dir))
+    return unique_key_violations(Models.from_dir(spark, data_dir).stored())
 
 
 def accepted_value_violations_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values outside the three declared accepted-value lists."""
-    return accepted_value_violations(Models.from_dir(spark, data_dir))
+    return accepted_value_violations(Models.from_dir(spark, data_dir).stored())
 
 
 def unknown_account_references_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,21 +328,6 @@ def processor_fee_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB) ----------------------------------------------------
 
 
-def _sql_union(selects: list[str]) -> str:
-    return "\nUNION ALL\n".join(selects)
-
-
-_MODEL_SOURCES = {
-    "stage_account_changes": "staged_accounts",
-    "stage_transaction_changes": "staged_transactions",
-    "stage_settlements": "staged_settlements",
-    "account_history_from_log": "account_history",
-    "current_transactions": "current_transactions",
-    "reconcile_transactions": "reconciliation",
-    "daily_reconciliation_scorecard": "scorecard",
-}
-
-
 PROCESSOR_FEE_AUDIT_SQL = sql_with([("staged_settlements", STAGED_SETTLEMENTS_SQL)], """
 SELECT * , (fee - expected_fee)::DECIMAL(13,2) AS difference FROM (
   SELECT settlement_id, transaction_id, file_name, loaded_at, amount, fee,

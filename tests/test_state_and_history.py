@@ -239,10 +239,15 @@ def test_a_key_with_a_third_of_all_rows_is_split(spark):
     assert large.where("k IS NULL").select(SALT).distinct().count() == 8
 
 
-def test_hot_keys_hold_their_share_of_all_rows(spark):
-    from ledgerflow.operators.skew import hot_keys
-
-    rows = spark.createDataFrame([(k,) for k in [1] * 6 + [2] * 3 + [3] + [None] * 5], "k int")
-    assert {r.k for r in hot_keys(rows, "k", 2, max_keys=5).collect()} == {1, 2}
-    assert {r.k for r in hot_keys(rows, "k", 2, max_keys=3).collect()} == {1}
-    assert {r.k for r in hot_keys(rows, "k", 4, max_keys=5).collect()} == {1}
+def test_every_key_that_overloads_a_task_is_hot(spark, monkeypatch):
+    from ledgerflow.operators import ordered, skew
+
+    rows = spark.createDataFrame([(k, i) for i, k in enumerate([1] * 6 + [2] * 3 + [3] + [None] * 5)], "k int, i int")
+    assert {r.k for r in skew.hot_keys(rows, "k", 3).collect()} == {1, 2}
+    assert {r.k for r in skew.hot_keys(rows, "k", 4).collect()} == {1}
+    # Too many hot keys to broadcast give the same result.
+    few = ordered.neighbour_values(rows, "k", "i", ["i"], hot=skew.hot_keys(rows, "k", 3), chunks=2).collect()
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", 1)
+    many = ordered.neighbour_values(rows, "k", "i", ["i"], hot=skew.hot_keys(rows, "k", 3), chunks=2)
+    assert "BroadcastHashJoin" not in many._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(str, many.collect())) == sorted(map(str, few))
