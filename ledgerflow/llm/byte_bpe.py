@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: Encoded pieces kept by each Python worker, by vocabulary, and the longest kept.
-CACHE_PIECES, CACHED_LENGTH = 150_000, 64
+CACHE_PIECES, CACHED_LENGTH = 300_000, 64
 _encoded: dict[int, dict[str, bytes | None]] = {}
 _merged: dict[int, dict[str, bytes]] = {}
 
