@@ -13,12 +13,10 @@
 from __future__ import annotations
 
 import heapq
-from array import array
 from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import chain, groupby
 from math import exp, log2, sqrt
 
 import numpy as np
@@ -36,7 +34,7 @@ from ledgerflow.llm.storage import stored
 #: rarer than a collision of 64-bit hashes.
 SURE = 28
 #: Weight of a probe against a heap step in the choice of the long lists.
-PROBE_COST = 0.003
+PROBE_COST = 0.001
 SETS_SCHEMA = "doc_id long, n_shingles long, set_id long, keys array<long>, near array<long>"
 
 
@@ -139,81 +137,95 @@ def describe_sets(width: int, percent: int):
     return run
 
 
-def often_listed(lists: list[Sequence[int]], needs: list[int], least: int) -> Iterator[int]:
-    """Numbers that stand in at least ``needs[number]`` of the sorted lists;
-    ``least`` is the smallest of these needs.
+class Postings:
+    """An inverted index: for each element, the numbers of the sets that hold it.
 
-    All but the longest lists are merged.  What is too rare there cannot reach
-    its need; the rest is looked up in the long lists, from the shortest on."""
-    lists = sorted(lists, key=len)
-    n_long = min(least - 1, int(least / (PROBE_COST * log2(len(lists[-1]) + 1) + 1)))
-    short, long = lists[:len(lists) - n_long], lists[len(lists) - n_long:]
-    for number, run in groupby(heapq.merge(*short)):
-        missing, left = needs[number] - len(list(run)), n_long
-        for entries in long:
+    An element's numbers lie in one sorted list for each group of sets that are
+    already connected, so a search leaves out a whole group at once."""
+
+    def __init__(self) -> None:
+        self.lists: dict[int, dict[int, list[int]]] = {}
+
+    def add(self, number: int, elements: list[int], group: int) -> None:
+        for element in elements:
+            self.lists.setdefault(element, {}).setdefault(group, []).append(number)
+
+    def of(self, elements: list[int]) -> list[dict[int, list[int]]]:
+        return [self.lists[element] for element in elements if element in self.lists]
+
+
+def in_one_list(posting: dict[int, list[int]]) -> list[int]:
+    lists = list(posting.values())
+    return lists[0] if len(lists) == 1 else sorted(chain.from_iterable(lists))
+
+
+def often_listed(postings: list[dict[int, list[int]]], least: int, need: Callable[[int], int],
+                 filed: list[int]) -> int | None:
+    """The first number that stands in ``need(number)`` of the postings, none of
+    which needs fewer than ``least``; ``filed`` names the list that holds it.
+
+    The shortest postings are merged with a heap.  So few are left out that a
+    number missing from all the merged ones cannot reach its need.  Each number
+    met is looked up in the others by binary search, from the shortest on, until
+    it has reached its need or no longer can."""
+    if len(postings) < least:
+        return None
+    lengths = [sum(map(len, posting.values())) for posting in postings]
+    by_length = sorted(range(len(postings)), key=lengths.__getitem__)
+    n_long = min(least - 1, int(least / (PROBE_COST * log2(lengths[by_length[-1]] + 1) + 1)))
+    short, long = by_length[:len(postings) - n_long], by_length[len(postings) - n_long:]
+    for number, run in groupby(heapq.merge(*[in_one_list(postings[i]) for i in short])):
+        missing, left = need(number) - len(list(run)), n_long
+        for i in long:
             if not 0 < missing <= left:
                 break
-            at = bisect_left(entries, number)
-            missing -= at < len(entries) and entries[at] == number
+            numbers = postings[i].get(filed[number], ())
+            at = bisect_left(numbers, number)
+            missing -= at < len(numbers) and numbers[at] == number
             left -= 1
         if missing <= 0:
-            yield number
+            return number
+    return None
 
 
 def similar_sets(sets: list[np.ndarray], sides: list[int], percent: int) -> list[tuple[int, int]]:
     """Links that connect all similar sets of a block, as positions.
 
-    Sets are indexed from small to large.  Two sets are similar when they have
-    ``percent`` / (100 + ``percent``) of the sum of their sizes in common.  Sets
-    that are already connected to the current one are taken out of its lists, so
-    a large group of near copies costs each of its sets one comparison: with the
-    set that stands in most of the lists.  Sets of the same side (unless 0) need
-    no comparison."""
-    order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-    sizes, side = np.array([len(sets[i]) for i in order]), np.array([sides[i] for i in order])
+    Two sets are similar when they have ``percent`` / (100 + ``percent``) of the
+    sum of their sizes in common.  Each set searches those before it and is
+    linked with the first one found; then it searches again without the sets it
+    is connected to, until nothing is found.  Sets with the most common elements
+    come first: in a large group of near copies these resemble most others, so
+    each copy ends its search early.  Sets of side 1 and 2 search only the other
+    side, those of side 0 each other."""
     values, counts = np.unique(np.concatenate(sets), return_counts=True)
-    shared = values[counts > 1]
-    index: dict[int, array] = defaultdict(lambda: array("i"))
-    group, links = np.arange(len(order)), []
+    places = [np.searchsorted(values, elements) for elements in sets]
+    order = sorted(range(len(sets)), key=lambda i: -counts[places[i]].mean())
+    sizes = [len(sets[i]) for i in order]
+    ascending = sorted(sizes)
+    group, members = list(range(len(order))), [[number] for number in range(len(order))]
+    index, filed, links = [Postings() for _ in range(3)], [], []
 
     for this, position in enumerate(order):
-        size = len(sets[position])
-        least = -(-percent * size // 100)
-        first = np.searchsorted(sizes, least)
-        tokens = np.intersect1d(sets[position], shared, assume_unique=True).tolist()
-        lists = [np.frombuffer(index[token], np.int32) for token in tokens if token in index]
+        size, side = sizes[this], sides[position]
+        elements = places[position][counts[places[position]] > 1].tolist()
+        postings = index[-side % 3].of(elements)
+
+        def need(number: int) -> int:
+            return -(-percent * (size + sizes[number]) // (100 + percent))
 
-        def connect(other: int) -> None:
+        smallest = ascending[bisect_left(ascending, -(-percent * size // 100))]
+        least = -(-percent * (size + smallest) // (100 + percent))
+        while (other := often_listed(postings, least, need, filed)) is not None:
             links.append((position, order[other]))
-            group[group == group[other]] = group[this]
-
-        if len(lists) >= least:
-            needs = -(-percent * (size + sizes[:this]) // (100 + percent))
-            common = np.bincount(np.concatenate(lists))
-            closest = common.argmax()
-            if common[closest] >= needs[closest]:
-                connect(closest)
-            # A similar set is missing from few lists, so it stands in one of the shortest.
-            lists.sort(key=len)
-            if (group[np.concatenate(lists[:len(lists) - least + 1])] != group[this]).any():
-                entries, token_no = np.concatenate(lists), np.repeat(np.arange(len(lists)), list(map(len, lists)))
-                fits = (entries >= first) & ((side[entries] != side[this]) | (side[this] == 0))
-                needed = needs.tolist()
-                while True:
-                    fits &= group[entries] != group[this]
-                    if not fits.any():
-                        break
-                    fewest = int(needs[entries[fits].min()])
-                    rest = np.split(entries[fits], np.flatnonzero(np.diff(token_no[fits])) + 1)
-                    other = None
-                    if len(rest) >= fewest:
-                        other = next(often_listed([r.data for r in rest], needed, fewest), None)
-                    if other is None:
-                        break
-                    connect(other)
-        del lists  # arrays cannot grow while in use
-        for token in tokens:
-            index[token].append(this)
+            small, large = sorted((group[this], group[other]), key=lambda name: len(members[name]))
+            for number in members[small]:
+                group[number] = large
+            members[large] += members[small]
+            rest = ({name: numbers for name, numbers in posting.items() if group[name] != large} for posting in postings)
+            postings = [posting for posting in rest if posting]
+        filed.append(group[this])
+        index[side].add(this, elements, group[this])
     return links
 
 

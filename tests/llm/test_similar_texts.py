@@ -7,7 +7,7 @@ import random
 import numpy as np
 import pytest
 
-from ledgerflow.llm.jaccard_join import part_keys, similar_sets, similar_texts
+from ledgerflow.llm.jaccard_join import often_listed, part_keys, similar_sets, similar_texts
 from ledgerflow.llm.shingles import WordCodes, shingle_set
 from ledgerflow.sources.tables import read_table
 
@@ -92,6 +92,21 @@ def test_similar_sets_share_a_key(percent):
         assert set(part_keys(a, percent)) & set(part_keys(b, percent)) or len(a) == len(b)
 
 
+def test_search_of_lists_finds_the_first_number_that_occurs_often_enough():
+    """Lists of very different lengths, so that some are merged and others probed."""
+    rng = random.Random(7)
+    for _ in range(300):
+        filed = [rng.randrange(3) for _ in range(40)]
+        postings = []
+        for _ in range(rng.randrange(1, 25)):
+            numbers = [n for n in range(40) if rng.random() < rng.choice((0.1, 0.6, 0.95))] or [0]
+            postings.append({group: own for group in range(3) if (own := [n for n in numbers if filed[n] == group])})
+        needs = [rng.randrange(len(postings) // 2 + 1, len(postings) + 2) for _ in filed]
+        counts = [sum(n in own for posting in postings for own in posting.values()) for n in range(40)]
+        often = [n for n in range(40) if counts[n] >= needs[n]]
+        assert often_listed(postings, min(needs), needs.__getitem__, filed) == (often[0] if often else None)
+
+
 def test_block_search_links_sets_across_sides():
     sets = [shingle_set(text, 1, WordCodes()) for text in ("a b c d e", "a b c d e f", "x y z")]
     for sides in ([0, 0, 0], [1, 2, 2]):
