@@ -1,9 +1,10 @@
 """Groups of texts whose sets of word shingles overlap, by Jaccard similarity.
 
 1. Texts with equal sets become one set.
-2. Every set is cut into parts by ranges of the hashes.  Two similar sets
-   differ in few elements, so one of the parts is the same in both; its hash is
-   a key that both have.  Sets with a common key form families.
+2. Every set gets keys from its smallest elements under random orders.  Two
+   similar sets share most elements, so one of the keys is the same in both;
+   sets that are less alike rarely share one.  Sets with a common key form
+   families.
 3. Families are packed into blocks.  In a block, each set searches an inverted
    index of the others for the sets that occur often enough in its lists: short
    lists are merged with a heap, long ones are probed by binary search.
@@ -17,7 +18,7 @@ from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain, groupby
-from math import exp, log2, sqrt
+from math import ceil, log, log1p, log2
 
 import numpy as np
 import pandas as pd
@@ -26,79 +27,53 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.bitmaps import rows_likely_in
 from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.shingles import WordCodes, mix, shingle_set
 from ledgerflow.llm.storage import stored
 
-#: Expected number of common parts at which a miss (e to the minus this) is
+#: Similar sets have no common key with a probability of e to the minus this,
 #: rarer than a collision of 64-bit hashes.
 SURE = 28
+#: About how likely two sets just similar enough share a given key.
+KEY_SHARED = 0.42
+#: Elements ordered at once.
+SLICE = 4096
 #: Weight of a probe against a heap step in the choice of the long lists.
 PROBE_COST = 0.001
 SETS_SCHEMA = "doc_id long, n_shingles long, set_id long, keys array<long>, near array<long>"
 
 
 @lru_cache
-def size_classes(percent: int) -> list[int]:
-    """Smallest size of each class; sizes of similar sets are in the same class
-    or in neighbouring ones."""
-    starts = [1]
-    while starts[-1] < 1 << 40:
-        starts.append(starts[-1] * 100 // percent + 1)
-    return starts
-
-
-@lru_cache(maxsize=None)
-def parts_for(size_class: int, percent: int) -> tuple[int, int, int | None] | None:
-    """How to cut sets of a class and the one below: number of parts, least
-    elements of a part that makes a key, and how many smaller parts may occur.
-
-    None: sets of these sizes are similar only if equal.  If the last figure is
-    None, a common part is as good as certain.  Otherwise similar sets have
-    more parts in common than that figure, and a set with more small parts is
-    cut again in another way."""
-    starts = size_classes(percent)
-    least, most = starts[max(size_class - 1, 0)], starts[size_class + 1] - 1
-    differ = 2 * most * (100 - percent) // (100 + percent)
-    if not differ:
-        return None
-
-    def small(parts: int, elements: float, size: int) -> float:
-        mean = elements / parts
-        return exp(-mean) * (1 if size == 1 else 1 + mean)
+def orders(percent: int) -> tuple[int, np.ndarray]:
+    """How many smallest elements make a key, and the factors that order the
+    elements, as many for each key.
 
-    for parts in range(1, differ + 1):
-        if parts * exp(-differ / parts) * (1 - small(parts, least - differ / 2, 2)) >= SURE:
-            return parts, 2, None
-    for size in (2, 1):
-        for spare in range(differ // 2 + 2):
-            expected = small(differ + 1 + spare, least, size) * (differ + 1 + spare)
-            if expected + 2 * sqrt(expected) <= spare:
-                return differ + 1 + spare, size, spare
-    return differ + 3 + differ // 2, 1, differ // 2 + 2
+    The smallest element of two sets under a random order is the same with the
+    probability of their similarity.  Longer keys join fewer sets that aren't
+    similar, but more of them are needed."""
+    if percent == 100:
+        return 1, np.empty((0, 1), np.uint32)
+    length = min(8, round(log(KEY_SHARED) / log(percent / 100)))
+    keys = ceil(SURE / -log1p(-(percent / 100) ** length))
+    return length, np.random.default_rng(percent).integers(1 << 31, size=(keys * length, 1), dtype=np.uint32) * 2 + 1
 
 
 def part_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a sorted set, at least one of them in common with every
-    similar but different set."""
-    if not len(hashes):
-        return hashes
-    own = int(np.searchsorted(size_classes(percent), len(hashes), "right")) - 1
-    found = []
-    for size_class in (own, own + 1):
-        plan, attempt, values = parts_for(size_class, percent), 0, hashes
-        while plan:
-            parts, least, spare = plan
-            part = ((values >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-            starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
-            full = np.diff(starts, append=len(values)) >= least
-            label = part[starts] + np.uint64((size_class << 40) + (attempt << 56))
-            found.append(mix(np.add.reduceat(values, starts) + mix(label))[full])
-            if spare is None or parts - full.sum() <= spare:
-                break
-            attempt += 1
-            values = np.sort(mix(hashes + np.uint64(attempt)))
-    return np.concatenate(found) if found else hashes[:0]
+    """Keys of a set, at least one of them in common with every similar but
+    different set."""
+    length, factors = orders(percent)
+    if not len(hashes) or not len(factors):
+        return hashes[:0]
+    values = (hashes >> np.uint64(32)).astype(np.uint32)
+    smallest = np.full(len(factors), -1, np.int64).astype(np.uint32)
+    for start in range(0, len(values), SLICE):
+        np.minimum(smallest, (values[start:start + SLICE] * factors).min(axis=1), out=smallest)
+    columns = smallest.reshape(-1, length).astype(np.uint64)
+    keys = np.arange(len(columns), dtype=np.uint64)
+    for i in range(length):
+        keys = mix(mix(keys) + columns[:, i])
+    return keys
 
 
 def describe_sets(width: int, percent: int):
@@ -283,8 +258,9 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, block_shin
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
     members = stored(families.join(distinct_sets, "set_id"), "similar_texts")
     blocks = stored(_blocks(members, block_shingles), "similar_texts").withColumnRenamed("doc_id", "_id")
-    # Texts are always shuffled once here; a broadcast would grow with the families.
-    texts = docs.join(blocks.hint("merge"), docs["doc_id"].eqNullSafe(blocks["_id"])).select("set_id", "text", F.inline("blocks"))
+    # Only texts of families are shuffled; a broadcast join would grow with them.
+    texts = rows_likely_in(docs, "doc_id", members.select("doc_id"))
+    texts = texts.join(blocks.hint("merge"), texts["doc_id"].eqNullSafe(blocks["_id"])).select("set_id", "text", F.inline("blocks"))
     links = texts.groupBy("block").applyInPandas(search_block(width, percent), "a long, b long")
 
     groups = connected_components(links).withColumnRenamed("node", "set_id")

@@ -8,6 +8,7 @@ import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.llm.bitmaps import rows_in
 from ledgerflow.llm.byte_bpe import SPLIT, BytePairCodec, encode_and_decode, encode_text, read_ranks
 from ledgerflow.llm.jaccard_join import similar_texts
 from ledgerflow.llm.language_id import UNKNOWN, fit_language_filters, language_of
@@ -181,7 +182,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     groups = groups.select(F.col("doc_id").alias("_row"), "component_id").join(docs.select("_row", "doc_id"), "_row")
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
     kept = groups.groupBy("component_id").agg(first.alias("_row")).select("_row")
-    return docs.join(kept, "_row", "left_semi").drop("_row")
+    return rows_in(docs, F.col("_row"), kept).drop("_row")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from ledgerflow.llm.bitmaps import rows_in, rows_likely_in
 from ledgerflow.llm.jaccard_join import often_listed, part_keys, similar_sets, similar_texts
 from ledgerflow.llm.shingles import WordCodes, shingle_set
 from ledgerflow.sources.tables import read_table
@@ -92,6 +94,27 @@ def test_similar_sets_share_a_key(percent):
         assert set(part_keys(a, percent)) & set(part_keys(b, percent)) or len(a) == len(b)
 
 
+def test_sets_half_alike_rarely_share_a_key():
+    """Otherwise most of a large table is one family, whose texts are copied to many blocks."""
+    rng, shared = np.random.default_rng(2), 0
+    for _ in range(100):
+        hashes = rng.integers(1 << 63, size=500, dtype=np.uint64)
+        a, b = (part_keys(np.sort(own), 80) for own in (hashes[:350], hashes[150:]))  # 200 of 500 in common
+        assert len(a) < 60
+        shared += bool(set(a) & set(b))
+    assert 0 < shared < 90
+
+
+def test_rows_by_bitmap(spark):
+    numbers = [-70_000, -1, 0, 1, 7, 8, 32_768, 32_769, 5 << 33, (5 << 33) + 9]
+    rows = spark.createDataFrame([(n + d,) for n in numbers for d in (0, 2)] + [(None,)], "n long")
+    wanted = spark.createDataFrame([(n,) for n in numbers + [7, None]], "n long")
+    expected = sorted(n + d for n in numbers for d in (0, 2) if n + d in numbers)
+    assert sorted(row.n for row in rows_in(rows, F.col("n"), wanted).collect()) == expected
+    likely = [row.n for row in rows_likely_in(rows, "n", wanted).collect()]
+    assert {None, *numbers} <= set(likely)
+
+
 def test_search_of_lists_finds_the_first_number_that_occurs_often_enough():
     """Lists of very different lengths, so that some are merged and others probed."""
     rng = random.Random(7)
