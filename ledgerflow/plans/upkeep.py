@@ -68,10 +68,12 @@ def erase_deleted_accounts(raw: DataFrame) -> DataFrame:
     for name in PERSONAL_FIELDS:
         # Quotes inside a JSON text are escaped, so the quoted name is always the key.
         blanked = F.regexp_replace(blanked, rf'("{name}"\s*:\s*){_JSON_TEXT}', "$1null")
+    columns = [F.col("record"), *[F.col(column) for column in raw.columns if column != "record"]]
     marked = raw.withColumn("_account", account)
-    return marked.join(deleted, F.col("_account") == F.col("_erased"), "left").select(
-        F.when(F.col("_erased").isNotNull(), blanked).otherwise(F.col("record")).alias("record"),
-        *[column for column in raw.columns if column != "record"])
+    named = marked.where("_account IS NOT NULL").join(deleted, F.col("_account") == F.col("_erased"), "left").select(
+        F.when(F.col("_erased").isNotNull(), blanked).otherwise(F.col("record")).alias("record"), *columns[1:])
+    # Rows without an account stay out of the join, which would send them all to one task.
+    return named.union(marked.where("_account IS NULL").select(*columns))
 
 
 # Quarantine ---------------------------------------------------------------------
