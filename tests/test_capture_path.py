@@ -12,6 +12,7 @@ import re
 import tempfile
 from decimal import Decimal, InvalidOperation
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.plans.staging import stage_transaction_changes
@@ -19,7 +20,7 @@ from ledgerflow.plans.state import current_transactions, current_transactions_fr
 from ledgerflow.sources.change_files import read_change_files
 from ledgerflow.sources.tables import read_table
 from ledgerflow.sources.topics import change_documents
-from ledgerflow.streaming.ingest import ingest_settlement_files, read_committed
+from ledgerflow.streaming.ingest import LISTING_TASKS, few_listing_tasks, ingest_settlement_files, read_committed
 from ledgerflow.streaming.pipeline import topics_to_current_state
 from ledgerflow.streaming.state import table_stream
 from ledgerflow.schemas import LOADED_SETTLEMENT_SCHEMA
@@ -105,3 +106,12 @@ def test_topics_stream_into_current_state_and_restart(spark, sf_small):
 
     assert rows(first) == rows(expect)
     assert rows(again) == rows(first)
+
+
+def test_new_files_are_looked_up_by_few_tasks(spark):
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    with pytest.raises(ValueError), few_listing_tasks(spark):
+        assert int(spark.conf.get(name)) == LISTING_TASKS
+        raise ValueError
+    assert spark.conf.get(name) == before
